@@ -55,7 +55,7 @@ def truncate_whole(col: Column) -> Column:
 def month_start(col: Column) -> Column:
     """'Aug-2017' (English month abbreviation, four-digit year) read as
     2017-08-01; anything else gives NULL."""
-    return F.try_to_date(col, F.lit("MMM-yyyy"))
+    return F.try_to_date(col, "MMM-yyyy")
 
 
 def bigint_text(col: Column) -> Column:

@@ -8,6 +8,8 @@ tests. Nothing here changes a session that the caller already configured.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 ROCKSDB_PROVIDER = (
@@ -47,13 +49,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Tables, stream checkpoints and lineage cuts of the jobs live under it, so
     every executor can reach them and they survive the loss of any executor.
+    Only a local-mode session without the setting gets a fresh folder of its
+    own (every task runs on this machine then); a cluster must name one.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and named:
+        sc.setCheckpointDir(named)
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for tables "
-            "and checkpoints (for example with SparkContext.setCheckpointDir)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for tables "
+                "and checkpoints (for example with SparkContext.setCheckpointDir)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
