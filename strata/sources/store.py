@@ -78,6 +78,10 @@ class Warehouse:
         }
         return max(tokens) if tokens else None
 
+    def snapshot_path(self, table: str) -> str:
+        """Folder of the latest snapshot of a recomputed table."""
+        return f"{self.path(table)}/{SNAPSHOT}={self._latest_snapshot(table)}"
+
     def read(self, table: str) -> DataFrame:
         """Current content: the latest snapshot of a recomputed table, or all
         committed files of an append-only one."""
