@@ -18,10 +18,15 @@ from strata.operators.joins import sized_broadcast
 DEFAULT_BUCKETS = 64
 
 
-def rows_below(df: DataFrame, col: str, out: str = "rows_below", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rows_below(
+    df: DataFrame, col: str, out: str = "rows_below", buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
+) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose numeric ``col`` is
-    strictly smaller (NULLs are neither counted nor ranked)."""
-    hist = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    strictly smaller (NULLs are neither counted nor ranked); with ``weight``,
+    the sum of that column over those rows instead."""
+    w = F.col(weight) if weight else F.lit(1)
+    hist = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.sum(w).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(hist.approxQuantile(col, probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
     value = F.col(col).cast("double")
@@ -52,8 +57,9 @@ def rows_below(df: DataFrame, col: str, out: str = "rows_below", buckets: int =
         )
         .select("_b", "_off")
     )
+    total = F.col("_off") + F.col("_local")
     ranks = local.join(F.broadcast(offsets), "_b").select(
-        col, (F.col("_off") + F.col("_local")).cast("bigint").alias(out)
+        col, (total if weight else total.cast("bigint")).alias(out)
     )
     return df.join(sized_broadcast(ranks), col, "left")
 

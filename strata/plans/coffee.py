@@ -290,7 +290,6 @@ class CoffeeBatch:
         self.src = src
         self.wh = warehouse
         self._built: dict[str, DataFrame] = {}
-        self.fact_metrics: Observation | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, label: str = "coffee") -> "CoffeeBatch":
@@ -308,7 +307,7 @@ class CoffeeBatch:
             "dim_customers": lambda: dim_customers(self.table("raw_data_mv")),
             "dim_suppliers": lambda: dim_suppliers(self.table("raw_data_mv")),
             "dim_franchises": lambda: dim_franchises(self.table("raw_data_mv")),
-            "fact_sales_transactions": self._fact,
+            "fact_sales_transactions": lambda: fact_sales(self.table("raw_data_mv")),
             "supplier_franchise_proximity": lambda: supplier_proximity(
                 self.table("dim_franchises"), self.table("dim_suppliers")
             ),
@@ -318,15 +317,11 @@ class CoffeeBatch:
         }
         return self._store(name, builders[name]())
 
-    def _fact(self) -> DataFrame:
-        self.fact_metrics = Observation("fact_sales_transactions")
-        return fact_sales(self.table("raw_data_mv"), self.fact_metrics)
-
     def fact_failure_counts(self) -> dict[str, int]:
-        """Per-expectation failures recorded while the fact was written."""
-        self.table("fact_sales_transactions")
-        metrics = self.fact_metrics.get
-        return {rule.name: int(metrics[f"failed_{i}"] or 0) for i, rule in enumerate(FACT_RULES)}
+        """Rows of the stored bronze table dropped by each fact expectation
+        (one aggregation over its four columns)."""
+        counts = expectation_counts(fact_rows(self.table("raw_data_mv")), FACT_RULES, "fact_sales_transactions")
+        return {r.rule_name: r.rows_failed for r in counts.collect()}
 
     def build_all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
@@ -351,8 +346,8 @@ def dim_franchises_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write fact_sales_transactions; failure counts per expectation are
-    recorded during the write (``CoffeeBatch.fact_failure_counts``)."""
+    """Write fact_sales_transactions; ``CoffeeBatch.fact_failure_counts`` and
+    ``expectation_report`` give the rows each expectation dropped."""
     return CoffeeBatch.from_folder(spark, folder).table("fact_sales_transactions")
 
 

@@ -19,13 +19,14 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import month_start, percent_points, utilisation_points
+from strata.operators.ranking import rows_below
 from strata.plans import coffee, lending
 from strata.sources.store import read_input
 
@@ -89,6 +90,23 @@ def _split(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
+    """Exact AUC: the chance that a positive outscores a negative (ties count
+    half), from per-score counts and a distributed weighted rank."""
+    per_score = scored.groupBy(score).agg(
+        F.sum(F.col(label)).alias("_pos"), F.sum(F.lit(1.0) - F.col(label)).alias("_neg")
+    )
+    ranked = rows_below(per_score, score, "_neg_below", weight="_neg")
+    won, pos, neg = ranked.agg(
+        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))),
+        F.sum("_pos"),
+        F.sum("_neg"),
+    ).first()
+    if not pos or not neg:
+        return None
+    return float(won) / (float(pos) * float(neg))
+
+
 def loan_default_model(records: DataFrame) -> DataFrame:
     """Train on older loans, score newer ones; one row of exact counts and
     the test AUC."""
@@ -100,14 +118,14 @@ def loan_default_model(records: DataFrame) -> DataFrame:
         + [LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                               elasticNetParam=0.0, maxIter=100)]
     ).fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
-    ).evaluate(scored)
+    scored = model.transform(test).select(
+        vector_to_array("probability")[1].alias("score"), "label"
+    )
+    auc = area_under_roc(scored)
     counts = train.agg(F.count(F.lit(1))).first()[0], *test.agg(F.count(F.lit(1)), F.avg("label")).first()
     return spark.createDataFrame(
         [(counts[0], counts[1], float(counts[2]) if counts[2] is not None else None,
-          float(auc) if counts[1] else None)],
+          auc)],
         "train_records bigint, test_records bigint, test_positive_rate double, test_auc double",
     )
 

@@ -32,7 +32,7 @@ def test_columns_in_published_order(batch):
     assert batch.table("dim_suppliers").columns == coffee.SUPPLIER_COLUMNS + ["ingredient_type"]
 
 
-def test_fact_failures_recorded_during_write(batch, duck001):
+def test_fact_failure_counts(batch, duck001):
     counts = batch.fact_failure_counts()
     report = {
         r[1]: r[3]

@@ -48,3 +48,12 @@ def test_demand_forecast_beats_flat_history_mean(spark, sf001):
         F.avg(F.abs(F.col("forecast_sales") - F.col("actual"))).alias("mae"),
         F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat_mae")).first()
     assert scored.mae <= scored.flat_mae
+
+
+def test_area_under_roc_matches_pair_count(spark):
+    rows = [(0.9, 1.0), (0.8, 0.0), (0.8, 1.0), (0.3, 0.0), (0.3, 0.0), (0.1, 1.0), (0.7, 0.0), (0.7, 1.0)]
+    pos = [s for s, y in rows if y == 1.0]
+    neg = [s for s, y in rows if y == 0.0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    scored = spark.createDataFrame(rows, "score double, label double")
+    assert abs(models.area_under_roc(scored) - wins / (len(pos) * len(neg))) < 1e-12
