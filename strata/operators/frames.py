@@ -42,6 +42,17 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna(how="any")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when it has fewer partitions than the
+    cluster can run at once (a few large input files, or one); with as many
+    partitions as cores or more, as large inputs always have, it is returned
+    unchanged, so the round-robin shuffle is paid only when it is cheap."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def slice_filter(df: DataFrame, column: str, values: Sequence | None = None) -> DataFrame:
     """Keep rows whose ``column`` is one of ``values``; no values keeps every
     row, NULLs included."""

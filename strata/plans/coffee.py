@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.geo import great_circle_miles
 from strata.functions.keys import full_name
 from strata.functions.labels import Band, band, equality_flag, pattern_label, recode
-from strata.operators.frames import drop_incomplete, prefix_columns, rename_columns, swap_columns
+from strata.operators.frames import drop_incomplete, prefix_columns, rename_columns, spread, swap_columns
 from strata.operators.joins import sized_broadcast
 from strata.operators.quality import Expectation, expect_or_drop, expectation_counts, quarantine
 from strata.sources.store import Warehouse, read_input
@@ -130,7 +130,7 @@ def flatten_sales(src: CoffeeSources, trade_ids: bool = True) -> DataFrame:
     large sales table is shuffled at most once (for the customer join, where
     adaptive execution splits a hot customer key).
     """
-    sales = trade_sale_ids(src.transactions) if trade_ids else src.transactions
+    sales = spread(trade_sale_ids(src.transactions) if trade_ids else src.transactions)
     customers = rename_columns(src.customers, CUSTOMER_RENAMES)
     franchises = prefix_columns(src.franchises, "franchise", keep=["franchiseID", "supplierID"])
     suppliers = rename_columns(src.suppliers, {c: f"supplier_{c}" for c in SUPPLIER_PREFIXED})

@@ -114,14 +114,8 @@ class Warehouse:
         if not self.exists(table):
             self.spark.createDataFrame([], schema).write.parquet(self.path(table))
 
-    def run_stream(
-        self,
-        df: DataFrame,
-        table: str,
-        source: str = "main",
-        foreach_batch=None,
-    ) -> None:
-        """Run a stream to completion over everything available now.
+    def start_stream(self, df: DataFrame, table: str, source: str = "main", foreach_batch=None):
+        """Start a stream over everything available now into ``table``.
 
         Progress is kept in the table's checkpoint for ``source``, so a later
         run picks up exactly where this one stopped; a stopped or failed run
@@ -131,8 +125,25 @@ class Warehouse:
             "checkpointLocation", self.checkpoint(table, source)
         ).trigger(availableNow=True)
         if foreach_batch is not None:
-            query = writer.foreachBatch(foreach_batch).start()
-        else:
-            query = writer.format("parquet").outputMode("append").start(self.path(table))
+            return writer.foreachBatch(foreach_batch).start()
+        return writer.format("parquet").outputMode("append").start(self.path(table))
+
+    def run_streams(self, streams: list[tuple[DataFrame, str, str]]) -> None:
+        """Run independent streams (frame, table, source) side by side to
+        completion; the first failure is raised after all have stopped."""
+        queries = [(self.start_stream(df, table, source), table) for df, table, source in streams]
+        failure = None
+        for query, table in queries:
+            try:
+                query.awaitTermination()
+            except Exception as err:  # surface after the others have finished
+                failure = failure or err
+            self.spark.catalog.refreshByPath(self.path(table))
+        if failure is not None:
+            raise failure
+
+    def run_stream(self, df: DataFrame, table: str, source: str = "main", foreach_batch=None) -> None:
+        """Run one stream to completion (see ``start_stream``)."""
+        query = self.start_stream(df, table, source, foreach_batch)
         query.awaitTermination()
         self.spark.catalog.refreshByPath(self.path(table))
