@@ -18,6 +18,7 @@ from strata.operators.joins import sized_broadcast
 from strata.operators.ranking import rows_below
 from strata.operators.sessions import assign_sessions
 from strata.plans import coffee
+from strata.session import checkpoint_root
 from strata.sources.store import read_input
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -177,6 +178,10 @@ def customer_rfm_scores(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("totalPrice").alias("monetary"),
     )
+    # Stored once in the shared checkpoint folder: the three ranks below read
+    # it instead of recomputing the de-duplicated sales.
+    checkpoint_root(clean.sparkSession)
+    per_customer = per_customer.checkpoint()
     ref_day, n = per_customer.agg(F.max("last_day"), F.count(F.lit(1))).first()
     measures = per_customer.select(
         "customerID",
