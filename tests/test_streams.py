@@ -121,3 +121,19 @@ def test_lending_record_append(spark, sf001):
     src = spark.read.parquet(f"{sf001}/loan_records.parquet")
     assert out.schema == src.schema
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
+
+
+def test_lending_rejects_files_that_do_not_fit(spark, sf001, tmp_path_factory):
+    input_dir = str(tmp_path_factory.mktemp("loan-input-mismatch"))
+    paths = split_into_files(f"{sf001}/loan_records.parquet", input_dir, "loan_records", 2)
+    wh = Warehouse.fresh(spark, "test-lending-mismatch")
+    first_path, first = paths[0]
+    pq.write_table(first, first_path)
+    ls.incremental_update(wh, input_dir)
+    before = wh.read(ls.BRONZE).count()
+    second_path, second = paths[1]
+    import pyarrow as pa
+    pq.write_table(second.append_column("grade_v2", pa.array(["x"] * second.num_rows)), second_path)
+    with pytest.raises(ls.SchemaMismatch):
+        ls.incremental_update(wh, input_dir)
+    assert wh.read(ls.BRONZE).count() == before
