@@ -284,16 +284,26 @@ TABLES = [
 
 class CoffeeBatch:
     """Builds the coffee tables in dependency order into a warehouse, each
-    table written once and read back by the tables that depend on it."""
+    table written once and read back by the tables that depend on it.
 
-    def __init__(self, src: CoffeeSources, warehouse: Warehouse):
+    With ``store_flat=False`` the flattened sales are not written: a job
+    that needs one or two silver tables reads them straight from the
+    flattening plan, where Catalyst prunes the columns (and for a dimension
+    the outer joins) it does not need, instead of writing and re-reading all
+    39 columns.
+    """
+
+    def __init__(self, src: CoffeeSources, warehouse: Warehouse, store_flat: bool = True):
         self.src = src
         self.wh = warehouse
+        self.store_flat = store_flat
         self._built: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, label: str = "coffee") -> "CoffeeBatch":
-        return cls(CoffeeSources.from_folder(spark, folder), Warehouse.fresh(spark, label))
+    def from_folder(
+        cls, spark: SparkSession, folder: str, label: str = "coffee", store_flat: bool = True
+    ) -> "CoffeeBatch":
+        return cls(CoffeeSources.from_folder(spark, folder), Warehouse.fresh(spark, label), store_flat)
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         self._built[name] = self.wh.replace(df, f"{SCHEMA}.{name}")
@@ -302,6 +312,9 @@ class CoffeeBatch:
     def table(self, name: str) -> DataFrame:
         if name in self._built:
             return self._built[name]
+        if name == "raw_data_mv" and not self.store_flat:
+            self._built[name] = flatten_sales(self.src)
+            return self._built[name]
         builders = {
             "raw_data_mv": lambda: flatten_sales(self.src),
             "dim_customers": lambda: dim_customers(self.table("raw_data_mv")),
@@ -333,34 +346,38 @@ def raw_flatten_table(spark: SparkSession, folder: str) -> DataFrame:
     return CoffeeBatch.from_folder(spark, folder).table("raw_data_mv")
 
 
+def _single(spark: SparkSession, folder: str, label: str = "coffee") -> CoffeeBatch:
+    return CoffeeBatch.from_folder(spark, folder, label, store_flat=False)
+
+
 def dim_customers_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CoffeeBatch.from_folder(spark, folder).table("dim_customers")
+    return _single(spark, folder).table("dim_customers")
 
 
 def dim_suppliers_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CoffeeBatch.from_folder(spark, folder).table("dim_suppliers")
+    return _single(spark, folder).table("dim_suppliers")
 
 
 def dim_franchises_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CoffeeBatch.from_folder(spark, folder).table("dim_franchises")
+    return _single(spark, folder).table("dim_franchises")
 
 
 def fact_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write fact_sales_transactions; ``CoffeeBatch.fact_failure_counts`` and
     ``expectation_report`` give the rows each expectation dropped."""
-    return CoffeeBatch.from_folder(spark, folder).table("fact_sales_transactions")
+    return _single(spark, folder).table("fact_sales_transactions")
 
 
 def proximity_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CoffeeBatch.from_folder(spark, folder).table("supplier_franchise_proximity")
+    return _single(spark, folder).table("supplier_franchise_proximity")
 
 
 def customer_class_table(spark: SparkSession, folder: str) -> DataFrame:
-    return CoffeeBatch.from_folder(spark, folder).table("customer_class")
+    return _single(spark, folder).table("customer_class")
 
 
 def sales_with_customers_report(spark: SparkSession, folder: str) -> DataFrame:
-    batch = CoffeeBatch.from_folder(spark, folder)
+    batch = _single(spark, folder)
     return sales_with_customers(batch.table("fact_sales_transactions"), batch.table("dim_customers"))
 
 
