@@ -283,38 +283,31 @@ TABLES = [
 
 
 class CoffeeBatch:
-    """Builds the coffee tables in dependency order into a warehouse, each
-    table written once and read back by the tables that depend on it.
-
-    With ``store_flat=False`` the flattened sales are not written: a job
-    that needs one or two silver tables reads them straight from the
-    flattening plan, where Catalyst prunes the columns (and for a dimension
-    the outer joins) it does not need, instead of writing and re-reading all
-    39 columns.
+    """Builds the coffee tables in dependency order into a warehouse.
+
+    With ``materialize`` (the pipeline run) every table is written once and
+    the tables that depend on it read it back with only the columns they
+    need. Without it, tables are plans and only the tables a job asks for
+    with ``write`` are stored: a job that needs one silver table reads it
+    straight from the flattening plan, where Catalyst prunes the columns (and
+    for a dimension the outer joins) it does not need, instead of writing and
+    re-reading all 39 columns of the flattened sales.
     """
 
-    def __init__(self, src: CoffeeSources, warehouse: Warehouse, store_flat: bool = True):
+    def __init__(self, src: CoffeeSources, warehouse: Warehouse, materialize: bool = True):
         self.src = src
         self.wh = warehouse
-        self.store_flat = store_flat
+        self.materialize = materialize
         self._built: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, label: str = "coffee", store_flat: bool = True
+        cls, spark: SparkSession, folder: str, label: str = "coffee", materialize: bool = True
     ) -> "CoffeeBatch":
-        return cls(CoffeeSources.from_folder(spark, folder), Warehouse.fresh(spark, label), store_flat)
+        return cls(CoffeeSources.from_folder(spark, folder), Warehouse.fresh(spark, label), materialize)
 
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        self._built[name] = self.wh.replace(df, f"{SCHEMA}.{name}")
-        return self._built[name]
-
-    def table(self, name: str) -> DataFrame:
-        if name in self._built:
-            return self._built[name]
-        if name == "raw_data_mv" and not self.store_flat:
-            self._built[name] = flatten_sales(self.src)
-            return self._built[name]
+    def plan(self, name: str) -> DataFrame:
+        """The table's computation over its inputs (stored or planned)."""
         builders = {
             "raw_data_mv": lambda: flatten_sales(self.src),
             "dim_customers": lambda: dim_customers(self.table("raw_data_mv")),
@@ -328,52 +321,64 @@ class CoffeeBatch:
                 self.table("fact_sales_transactions"), self.table("dim_customers")
             ),
         }
-        return self._store(name, builders[name]())
+        return builders[name]()
+
+    def write(self, name: str) -> DataFrame:
+        """Store the table (a new snapshot) and return the stored result."""
+        self._built[name] = self.wh.replace(self.plan(name), f"{SCHEMA}.{name}")
+        return self._built[name]
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._built:
+            if self.materialize:
+                return self.write(name)
+            self._built[name] = self.plan(name)
+        return self._built[name]
 
     def fact_failure_counts(self) -> dict[str, int]:
-        """Rows of the stored bronze table dropped by each fact expectation
-        (one aggregation over its four columns)."""
+        """Rows of the bronze rows dropped by each fact expectation (one
+        aggregation over its four columns)."""
         counts = expectation_counts(fact_rows(self.table("raw_data_mv")), FACT_RULES, "fact_sales_transactions")
         return {r.rule_name: r.rows_failed for r in counts.collect()}
 
     def build_all(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in TABLES}
+        return {name: self.write(name) if name not in self._built else self._built[name] for name in TABLES}
 
 
 # -- jobs over an input folder -------------------------------------------------
-def raw_flatten_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace raw_data_mv with the flattened sources; returns the table."""
-    return CoffeeBatch.from_folder(spark, folder).table("raw_data_mv")
+def _single(spark: SparkSession, folder: str, label: str = "coffee") -> CoffeeBatch:
+    return CoffeeBatch.from_folder(spark, folder, label, materialize=False)
 
 
-def _single(spark: SparkSession, folder: str, label: str = "coffee") -> CoffeeBatch:
-    return CoffeeBatch.from_folder(spark, folder, label, store_flat=False)
+def raw_flatten_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace raw_data_mv with the flattened sources; returns the table."""
+    return _single(spark, folder).write("raw_data_mv")
 
 
 def dim_customers_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _single(spark, folder).table("dim_customers")
+    return _single(spark, folder).write("dim_customers")
 
 
 def dim_suppliers_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _single(spark, folder).table("dim_suppliers")
+    return _single(spark, folder).write("dim_suppliers")
 
 
 def dim_franchises_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _single(spark, folder).table("dim_franchises")
+    return _single(spark, folder).write("dim_franchises")
 
 
 def fact_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write fact_sales_transactions; ``CoffeeBatch.fact_failure_counts`` and
     ``expectation_report`` give the rows each expectation dropped."""
-    return _single(spark, folder).table("fact_sales_transactions")
+    return _single(spark, folder).write("fact_sales_transactions")
 
 
 def proximity_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _single(spark, folder).table("supplier_franchise_proximity")
+    return _single(spark, folder).write("supplier_franchise_proximity")
 
 
 def customer_class_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _single(spark, folder).table("customer_class")
+    return _single(spark, folder).write("customer_class")
 
 
 def sales_with_customers_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,7 +392,7 @@ def expectation_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table beside the fact and return it."""
-    batch = CoffeeBatch.from_folder(spark, folder)
+    batch = _single(spark, folder)
     return batch.wh.replace(
         fact_quarantine(batch.table("raw_data_mv")), f"{SCHEMA}.fact_sales_quarantine"
     )

@@ -82,7 +82,7 @@ def supplier_points(dataset: DataFrame) -> DataFrame:
 
 # -- jobs over an input folder -------------------------------------------------
 def _batch(spark: SparkSession, folder: str) -> coffee.CoffeeBatch:
-    return coffee.CoffeeBatch.from_folder(spark, folder, label="dashboard", store_flat=False)
+    return coffee.CoffeeBatch.from_folder(spark, folder, label="dashboard", materialize=False)
 
 
 def customer_sales_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -317,83 +317,95 @@ def read_loan_records(spark: SparkSession, folder: str, name: str = "loan_record
 
 
 class LendingBatch:
-    """Builds the lending tables in order into a warehouse: the keyed rows are
-    stored first, and dimensions, fact and marts are read from them."""
+    """Builds the lending tables in order into a warehouse. The keyed rows
+    are always stored first, so every table sees the same keys; with
+    ``materialize`` every other table is stored too, without it only the
+    tables a job asks for with ``write``."""
 
-    def __init__(self, records: DataFrame, warehouse: Warehouse):
+    def __init__(self, records: DataFrame, warehouse: Warehouse, materialize: bool = True):
         self.records = records
         self.wh = warehouse
+        self.materialize = materialize
         self._built: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, label: str = "lending") -> "LendingBatch":
-        return cls(read_loan_records(spark, folder), Warehouse.fresh(spark, label))
+    def from_folder(
+        cls, spark: SparkSession, folder: str, label: str = "lending", materialize: bool = True
+    ) -> "LendingBatch":
+        return cls(read_loan_records(spark, folder), Warehouse.fresh(spark, label), materialize)
 
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        self._built[name] = self.wh.replace(df, f"{SCHEMA}.{name}")
-        return self._built[name]
-
-    def table(self, name: str) -> DataFrame:
-        if name in self._built:
-            return self._built[name]
+    def plan(self, name: str) -> DataFrame:
         if name == "bronze_streaming_table":
-            return self._store(name, self.records.drop(*IDENTITY))
+            return self.records.drop(*IDENTITY)
         if name == "silver_unique_ids":
-            return self._store(name, with_unique_ids(self.records))
+            return with_unique_ids(self.records)
         keyed = self.table("silver_unique_ids")
         if name in DIMENSIONS:
-            return self._store(name, DIMENSIONS[name](keyed))
-        return self._store(name, marts_from_keyed(keyed)[name])
+            return DIMENSIONS[name](keyed)
+        return marts_from_keyed(keyed)[name]
+
+    def write(self, name: str) -> DataFrame:
+        self._built[name] = self.wh.replace(self.plan(name), f"{SCHEMA}.{name}")
+        return self._built[name]
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._built:
+            if self.materialize or name == "silver_unique_ids":
+                return self.write(name)
+            self._built[name] = self.plan(name)
+        return self._built[name]
 
     def build_all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
 
 
 # -- jobs over an input folder -------------------------------------------------------
+def _single(spark: SparkSession, folder: str) -> LendingBatch:
+    return LendingBatch.from_folder(spark, folder, materialize=False)
+
+
 def unique_ids_table(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("silver_unique_ids")
+    return _single(spark, folder).table("silver_unique_ids")
 
 
 def dim_loans_table(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("silver_dim_loans")
+    return _single(spark, folder).write("silver_dim_loans")
 
 
 def dim_employees_table(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("silver_dim_employees")
+    return _single(spark, folder).write("silver_dim_employees")
 
 
 def dim_credit_table(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("silver_dim_credit")
+    return _single(spark, folder).write("silver_dim_credit")
 
 
 def dim_time_table(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("silver_dim_time")
+    return _single(spark, folder).write("silver_dim_time")
 
 
 def fact_loan_activity_table(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("silver_fact_loan_activity")
+    return _single(spark, folder).write("silver_fact_loan_activity")
 
 
 def employee_loans_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("gold_employee_loans")
+    return _single(spark, folder).write("gold_employee_loans")
 
 
 def employee_credit_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("gold_employee_credit_info")
+    return _single(spark, folder).write("gold_employee_credit_info")
 
 
 def loan_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("gold_loans_and_activity_info")
+    return _single(spark, folder).write("gold_loans_and_activity_info")
 
 
 def employee_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table("gold_employee_loan_activity")
+    return _single(spark, folder).write("gold_employee_loan_activity")
 
 
 def employee_time_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return LendingBatch.from_folder(spark, folder).table(
-        "gold_employee_employee_time_and_loan_activity"
-    )
+    return _single(spark, folder).write("gold_employee_employee_time_and_loan_activity")
 
 
 # -- reference SQL (DuckDB dialect): the attributes of every record ---------------

@@ -447,11 +447,11 @@ def late_sales_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nut_exposure_job(spark: SparkSession, folder: str) -> DataFrame:
-    return franchise_nut_exposure(coffee.CoffeeBatch.from_folder(spark, folder, store_flat=False).table("supplier_franchise_proximity"))
+    return franchise_nut_exposure(coffee.CoffeeBatch.from_folder(spark, folder, materialize=False).table("supplier_franchise_proximity"))
 
 
 def distance_bands_job(spark: SparkSession, folder: str) -> DataFrame:
-    return supplier_distance_bands(coffee.CoffeeBatch.from_folder(spark, folder, store_flat=False).table("supplier_franchise_proximity"))
+    return supplier_distance_bands(coffee.CoffeeBatch.from_folder(spark, folder, materialize=False).table("supplier_franchise_proximity"))
 
 
 # -- reference SQL (DuckDB dialect) -----------------------------------------------
