@@ -282,14 +282,12 @@ MART_TABLES = {
 def silver_wide(keyed: DataFrame) -> DataFrame:
     """Every dimension attribute and fact column of each keyed record in one
     row: the common projection behind the marts."""
-    fact = fact_loan_activity(keyed).columns
     return keyed.select(
         *[F.col(k) for k in KEY_NAMES],
         surrogate_key("loan_activity_id", F.col("loan_id")).alias("loan_activity_id"),
-        *_exprs(LOAN_EXPRS), *_exprs(EMPLOYEE_EXPRS), *_exprs(CREDIT_EXPRS),
-        *_exprs(TIME_EXPRS), *_exprs(MEASURE_EXPRS),
-    ).select(*KEY_NAMES, *[c for c in fact if c not in KEY_NAMES],
-             *LOAN_ATTRIBUTES, *EMPLOYEE_ATTRIBUTES, *CREDIT_ATTRIBUTES, *TIME_ATTRIBUTES)
+        *_exprs(MEASURE_EXPRS), *_exprs(LOAN_EXPRS), *_exprs(EMPLOYEE_EXPRS),
+        *_exprs(CREDIT_EXPRS), *_exprs(TIME_EXPRS),
+    )
 
 
 def marts_from_keyed(keyed: DataFrame) -> dict[str, DataFrame]:
