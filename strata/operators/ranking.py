@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from strata.operators.joins import sized_broadcast
 
 DEFAULT_BUCKETS = 64
+# Distinct values one bucket should hold at most; more values, more buckets.
+VALUES_PER_BUCKET = 2_000_000
 
 
 def rows_below(
@@ -27,6 +29,7 @@ def rows_below(
     the sum of that column over those rows instead."""
     w = F.col(weight) if weight else F.lit(1)
     hist = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.sum(w).alias("_n"))
+    buckets = max(buckets, -(-hist.count() // VALUES_PER_BUCKET))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(hist.approxQuantile(col, probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
     value = F.col(col).cast("double")

@@ -2,10 +2,11 @@
 
 A session of a key is a maximal run of events, in time order, in which no
 gap exceeds ``gap``. A window partitioned by the key alone would hold all of
-a key's events in one task; here the events are split by key *and* day, and
-the only cross-day information (the latest event and the latest session
-start of earlier days) comes from a per-(key, day) summary table, whose
-windows hold at most one row per day of the key's history.
+a key's events in one task; here the events are split by key *and* time
+slice (an hour by default), and the only information crossing slices (the
+latest event and the latest session start of earlier slices) comes from a
+per-(key, slice) summary table, whose windows hold at most one row per slice
+of the key's history. The result does not depend on the slice length.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ def _micros_between(earlier: Column, later: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later)
 
 
-def assign_sessions(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+def assign_sessions(
+    events: DataFrame, key: str, time: str, gap_seconds: int, slice_unit: str = "hour"
+) -> DataFrame:
     """Add ``session_start`` (time of the session's first event) to every
-    event. A gap of exactly ``gap_seconds`` continues the session."""
+    event. A gap of exactly ``gap_seconds`` continues the session.
+    ``slice_unit`` (a ``date_trunc`` unit) bounds the events one task
+    orders for one key."""
     gap_us = gap_seconds * 1_000_000
-    day = "_day"
-    ev = events.withColumn(day, F.to_date(F.col(time)))
+    day = "_slice"
+    ev = events.withColumn(day, F.date_trunc(slice_unit, F.col(time)))
 
     in_day = Window.partitionBy(key, day).orderBy(time)
     per_day = ev.groupBy(key, day).agg(F.max(time).alias("_day_last"))

@@ -79,3 +79,27 @@ def test_approx_quantiles_rank_error(clean):
             below = sum(1 for x in v if x < got)
             at_or_below = sum(1 for x in v if x <= got)
             assert below <= (p + 0.01) * len(v) and at_or_below >= (p - 0.01) * len(v)
+
+
+@pytest.mark.parametrize("unit", ["minute", "day", "month"])
+def test_sessions_do_not_depend_on_slices(clean, duck001, unit):
+    from strata.operators.sessions import assign_sessions
+    sales = clean.filter(F.col("customerID").isNotNull()).select(
+        "customerID", "dateTime", "totalPrice", "franchiseID")
+    tagged = assign_sessions(sales, "customerID", "dateTime", sr.SESSION_GAP_SECONDS, unit)
+    df = tagged.groupBy("customerID", "session_start").agg(
+        F.max("dateTime").alias("session_end"), F.count(F.lit(1)).alias("sales"),
+        F.sum("totalPrice").alias("revenue"), F.count_distinct("franchiseID").alias("franchises"))
+    assert_same_rows(df, duck001, sr.SESSIONS_SQL)
+
+
+def test_sessions_gap_boundary(spark):
+    import datetime
+    t0 = datetime.datetime(2024, 1, 1, 23, 50)
+    minutes = [0, 30, 60, 91, 91, 121]  # 30 min apart continues, 31 min starts anew
+    rows = [(1, t0 + datetime.timedelta(minutes=m), 1.0, 7) for m in minutes]
+    rows.append((2, t0, 5.0, None))
+    df = spark.createDataFrame(rows, "customerID long, dateTime timestamp_ntz, totalPrice double, franchiseID long")
+    got = sorted((r.customerID, r.session_start, r.sales) for r in sr.customer_purchase_sessions(
+        df.withColumn("transactionID", F.lit(1))).collect())
+    assert got == [(1, t0, 3), (1, t0 + datetime.timedelta(minutes=91), 3), (2, t0, 1)]
