@@ -97,6 +97,20 @@ class Warehouse:
             schema = self.read(table).schema
         return self.spark.readStream.schema(schema).parquet(self.path(table))
 
+    # -- catalog ----------------------------------------------------------
+    def register(self, table: str) -> str:
+        """Name ``schema.name`` in the session catalog as an external Parquet
+        table over the table's current content (the latest snapshot of a
+        recomputed table), so ``spark.table(...)`` and SQL can read it.
+        Re-registering points the name at the new content; dropping the old
+        name never deletes data, as the table is external."""
+        schema, _ = table.split(".", 1)
+        location = self.snapshot_path(table) if SNAPSHOT in self.spark.read.parquet(self.path(table)).columns else self.path(table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{self.root}/_catalog/{schema}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, path=location, source="parquet")
+        return table
+
     # -- writing ----------------------------------------------------------
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Replace a recomputed table with ``df`` (new snapshot) and return
