@@ -7,9 +7,11 @@ A ``Warehouse`` is one root folder. Table ``schema.name`` lives in
 * append-only tables (landing tables and stream outputs), plain Parquet
   folders that only ever gain files;
 * recomputed tables, replaced as a whole by a batch job. Each replacement is
-  written as a new ``snapshot=<token>`` subfolder and readers take the latest,
-  so a replacement never deletes what an earlier run wrote and a reader never
-  sees a half-written table.
+  written as a new ``snapshot=<token>`` subfolder; once it is committed its
+  token is appended to the table's ``_snapshots`` log, and readers take the
+  latest logged token. A replacement never deletes what an earlier run wrote,
+  a reader never sees a half-written snapshot, and finding the latest one
+  reads the small log instead of listing every data file.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.session import checkpoint_root
 
 SNAPSHOT = "snapshot"
+SNAPSHOT_LOG = "_snapshots"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,7 +36,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _new_token() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class Warehouse:
@@ -69,14 +73,16 @@ class Warehouse:
         return True
 
     def _latest_snapshot(self, table: str) -> str | None:
-        files = self.spark.read.parquet(self.path(table)).inputFiles()
-        tokens = {
-            part.split("=", 1)[1]
-            for f in files
-            for part in f.split("/")
-            if part.startswith(SNAPSHOT + "=")
-        }
-        return max(tokens) if tokens else None
+        try:
+            log = self.spark.read.parquet(f"{self.path(table)}/{SNAPSHOT_LOG}")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return log.agg(F.max("token")).first()[0]
+
+    def is_snapshot_table(self, table: str) -> bool:
+        return self._latest_snapshot(table) is not None
 
     def snapshot_path(self, table: str) -> str:
         """Folder of the latest snapshot of a recomputed table."""
@@ -85,11 +91,10 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """Current content: the latest snapshot of a recomputed table, or all
         committed files of an append-only one."""
-        df = self.spark.read.parquet(self.path(table))
-        if SNAPSHOT in df.columns:
-            token = self._latest_snapshot(table)
+        token = self._latest_snapshot(table)
+        if token is not None:
             return self.spark.read.parquet(f"{self.path(table)}/{SNAPSHOT}={token}")
-        return df
+        return self.spark.read.parquet(self.path(table))
 
     def stream(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Read an append-only table as a stream of newly committed files."""
@@ -105,7 +110,7 @@ class Warehouse:
         Re-registering points the name at the new content; dropping the old
         name never deletes data, as the table is external."""
         schema, _ = table.split(".", 1)
-        location = self.snapshot_path(table) if SNAPSHOT in self.spark.read.parquet(self.path(table)).columns else self.path(table)
+        location = self.snapshot_path(table) if self.is_snapshot_table(table) else self.path(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{self.root}/_catalog/{schema}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.catalog.createTable(table, path=location, source="parquet")
@@ -115,8 +120,12 @@ class Warehouse:
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Replace a recomputed table with ``df`` (new snapshot) and return
         the stored result."""
-        target = f"{self.path(table)}/{SNAPSHOT}={_new_token()}"
+        token = _new_token()
+        target = f"{self.path(table)}/{SNAPSHOT}={token}"
         df.write.parquet(target)
+        self.spark.createDataFrame([(token,)], "token string").coalesce(1).write.mode("append").parquet(
+            f"{self.path(table)}/{SNAPSHOT_LOG}"
+        )
         return self.spark.read.parquet(target)
 
     def append(self, df: DataFrame, table: str) -> None:
