@@ -37,6 +37,12 @@ def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select([F.col(c) for c in columns])
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Keep each distinct whole row once (never de-duplicates on a key). On a
+    stream this is stateful: a row is emitted the first time it is seen."""
+    return df.dropDuplicates()
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop rows holding NULL (or NaN) in any column."""
     return df.dropna(how="any")

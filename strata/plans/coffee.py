@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from strata.functions.geo import great_circle_miles
 from strata.functions.keys import full_name
 from strata.functions.labels import Band, band, equality_flag, pattern_label, recode
-from strata.operators.frames import drop_incomplete, prefix_columns, rename_columns, spread, swap_columns
+from strata.operators.frames import (
+    distinct_rows, drop_incomplete, prefix_columns, rename_columns, spread, swap_columns,
+)
 from strata.operators.joins import sized_broadcast
 from strata.operators.quality import Expectation, expect_or_drop, expectation_counts, quarantine
 from strata.sources.store import Warehouse, read_input
@@ -147,7 +149,7 @@ def flatten_sales(src: CoffeeSources, trade_ids: bool = True) -> DataFrame:
 def dim_customers(bronze: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Distinct complete customer rows with gender recoded to M or F. Recoding
     follows deduplication, so 'male' and 'Male' rows both stay."""
-    rows = drop_incomplete(bronze.select(*CUSTOMER_COLUMNS).dropDuplicates())
+    rows = drop_incomplete(distinct_rows(bronze.select(*CUSTOMER_COLUMNS)))
     rows = rows.withColumn("gender", recode(F.col("gender"), GENDER_CODES, default="F"))
     return expect_or_drop(rows, CUSTOMER_RULES, observation)
 
@@ -155,7 +157,7 @@ def dim_customers(bronze: DataFrame, observation: Observation | None = None) ->
 def dim_suppliers(bronze: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Distinct complete supplier rows with ingredient type and recoded size
     and approval."""
-    rows = drop_incomplete(bronze.select(*SUPPLIER_COLUMNS).dropDuplicates())
+    rows = drop_incomplete(distinct_rows(bronze.select(*SUPPLIER_COLUMNS)))
     rows = rows.select(
         *[c for c in SUPPLIER_COLUMNS if c not in ("approved", "supplier_size")],
         recode(F.col("approved"), APPROVAL_CODES, keep_unmatched=True).alias("approved"),
@@ -167,7 +169,7 @@ def dim_suppliers(bronze: DataFrame, observation: Observation | None = None) ->
 
 def dim_franchises(bronze: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Distinct complete franchise rows; size is not recoded."""
-    rows = drop_incomplete(bronze.select(*FRANCHISE_COLUMNS).dropDuplicates())
+    rows = drop_incomplete(distinct_rows(bronze.select(*FRANCHISE_COLUMNS)))
     return expect_or_drop(rows, FRANCHISE_RULES, observation)
 
 
@@ -195,9 +197,9 @@ def fact_quarantine(bronze: DataFrame) -> DataFrame:
 
 def expectation_report(bronze: DataFrame) -> DataFrame:
     """Rows checked and dropped by each of the eight silver expectations."""
-    pre_customers = drop_incomplete(bronze.select(*CUSTOMER_COLUMNS).dropDuplicates())
-    pre_suppliers = drop_incomplete(bronze.select(*SUPPLIER_COLUMNS).dropDuplicates())
-    pre_franchises = drop_incomplete(bronze.select(*FRANCHISE_COLUMNS).dropDuplicates())
+    pre_customers = drop_incomplete(distinct_rows(bronze.select(*CUSTOMER_COLUMNS)))
+    pre_suppliers = drop_incomplete(distinct_rows(bronze.select(*SUPPLIER_COLUMNS)))
+    pre_franchises = drop_incomplete(distinct_rows(bronze.select(*FRANCHISE_COLUMNS)))
     return (
         expectation_counts(pre_customers, CUSTOMER_RULES, "dim_customers")
         .unionByName(expectation_counts(pre_suppliers, SUPPLIER_RULES, "dim_suppliers"))
@@ -266,7 +268,7 @@ def clean_sales(transactions: DataFrame) -> DataFrame:
     """Sales with the id names traded back, exact repeated rows counted once,
     keeping rows with a transaction id and positive quantity and prices.
     The filter is pushed below the de-duplication into the scan."""
-    sales = trade_sale_ids(transactions).dropDuplicates()
+    sales = distinct_rows(trade_sale_ids(transactions))
     return sales.filter(
         F.col("transactionID").isNotNull()
         & (F.col("quantity") > 0)
