@@ -137,3 +137,26 @@ def test_lending_rejects_files_that_do_not_fit(spark, sf001, tmp_path_factory):
     with pytest.raises(ls.SchemaMismatch):
         ls.incremental_update(wh, input_dir)
     assert wh.read(ls.BRONZE).count() == before
+
+
+def test_first_seen_stream_with_hot_customer(spark, sf001, tmp_path_factory, duck001):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    # Every third sale is reassigned to customer 42 for the test (the source
+    # holds the customer id under transactionID).
+    table = pq.read_table(f"{sf001}/shop_transactions.parquet")
+    third = pc.equal(pc.subtract(table["customerID"], pc.multiply(pc.divide(table["customerID"], 3), 3)), 0)
+    hot = pc.if_else(pc.fill_null(third, False), pa.scalar(42, pa.int64()), table["transactionID"])
+    table = table.set_column(table.schema.get_field_index("transactionID"), "transactionID", hot)
+    assert pc.sum(pc.equal(hot, 42)).as_py() > 0.3 * table.num_rows
+    source_dir = str(tmp_path_factory.mktemp("hot-source"))
+    pq.write_table(table, f"{source_dir}/shop_transactions.parquet")
+
+    input_dir = str(tmp_path_factory.mktemp("hot-input"))
+    paths = split_into_files(f"{source_dir}/shop_transactions.parquet", input_dir, "shop_transactions", 3)
+    wh = Warehouse.fresh(spark, "test-hot-stream")
+    feed(paths, lambda: ss.first_seen_stream(wh, input_dir).count())
+    duck001.execute(f"SET VARIABLE sales_path = '{source_dir}/shop_transactions.parquet'")
+    got = ss.read_first_rows(wh, ss.FIRST_SEEN_TABLE)
+    assert_same_rows(got, duck001, FIRST_SEEN_SQL)
