@@ -116,7 +116,7 @@ def foreign_key_audit(child: DataFrame, parent: DataFrame, key: str, relation: s
     )
 
 
-def parse_report(df: DataFrame, parsers: dict[str, Column], readable: dict[str, Column] | None = None) -> DataFrame:
+def parse_report(df: DataFrame, parsers: dict[str, Column]) -> DataFrame:
     """Per parsed column: (column_name, rows_total, null_inputs, unreadable).
 
     ``parsers`` maps a column name to its parse expression; a value is
