@@ -30,6 +30,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task: large enough to amortise task overhead, small enough
+# to sort and aggregate in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes`` on ``cores`` cores:
+    scans split at ``target_bytes``, and enough shuffle partitions that the
+    largest shuffle (about the input size) gives tasks of that size, but at
+    least three waves of tasks per core. Adaptive execution coalesces the
+    partitions that turn out small and splits skewed ones."""
+    shuffle = max(3 * cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes // 2),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "strata",
