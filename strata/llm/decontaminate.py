@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from strata.llm.scratch import Scratch
+from strata.llm.scratch import Scratch, broadcast_up_to
 
 #: Words of a benchmark window, and of the shingles that are joined.
 WINDOW, SHINGLE = 10, 3
@@ -41,10 +41,6 @@ def shingle_hashes(tokens: str, width: int) -> Column:
     return F.expr(f"IF(size({tokens}) < {width}, array(), transform(sequence(0, size({tokens}) - {width}), i -> xxhash64({run})))")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """(item, n, window_words): every window of every item with words."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("w")).filter("size(w) > 0")
@@ -63,7 +59,7 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) -> Data
         .select("n", "window_words", F.posexplode(shingle_hashes("v", width)).alias("offset", "shingle")) for width in widths
     ], "n int, window_words string, offset int, shingle long", scratch.spark))
     tokens = docs.select("doc_id", words(F.col("text")).alias("w"))
-    wanted = _small(places.select("shingle").distinct())
+    wanted = broadcast_up_to(places.select("shingle").distinct(), BROADCAST_ROWS)
     # Items of one or two words need shingles of that width too.
     each = F.array(*[shingle_hashes("w", width) for width in widths]) if widths else F.array(F.array().cast("array<bigint>"))
     hits = (tokens.select("doc_id", F.explode(each).alias("hashes"))
@@ -76,7 +72,7 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) -> Data
               .filter(F.col("found") == F.col("n") - F.least("n", F.lit(SHINGLE)) + 1)
               .groupBy("n", "window_words").agg(F.min(F.struct("seen", "shingle", "offset")).alias("rarest"))
               .select("n", "window_words", "rarest.shingle", "rarest.offset"))
-    prefix = _small(scratch.save(prefix))
+    prefix = broadcast_up_to(scratch.save(prefix), BROADCAST_ROWS)
     return (hits.join(prefix, "shingle").withColumn("start", F.col("at") - F.col("offset"))
               .filter("start >= 0").select("doc_id", "start", "n", "window_words"))
 
@@ -109,7 +105,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     checked = scratch.save(checked)
     found = checked.select("doc_id", F.explode("found").alias("s")).select("doc_id", "s.*").distinct()
     windows = scratch.save(benchmark_windows(benchmark).select("item", "window_words"))
-    items = (found.select("doc_id", "window_words").distinct().join(_small(windows), "window_words")
+    items = (found.select("doc_id", "window_words").distinct().join(broadcast_up_to(windows, BROADCAST_ROWS), "window_words")
              .groupBy("doc_id").agg(F.array_sort(F.collect_set("item")).alias("items")))
     # Words of overlapping windows count once: each adds what lies beyond the ends before it.
     order = Window.partitionBy("doc_id").orderBy("start", "n").rowsBetween(Window.unboundedPreceding, -1)

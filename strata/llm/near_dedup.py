@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.scratch import Scratch
+from strata.llm.scratch import Scratch, broadcast_up_to
 from strata.llm.shingles import MinHash, rolling, spanning_links, word_hashes
 
 #: 32 bands of 6 minima: a pair at 0.85 is missed less than once in a million.
@@ -84,7 +84,7 @@ def _alike_signatures(least: float):
     return run
 
 
-def _alike_sets(percent: int):
+def alike_sets(percent: int):
     def linked(data: list[bytes]):
         sizes = np.array([len(x) // 8 for x in data])
         starts = np.concatenate([[0], sizes.cumsum()[:-1]])
@@ -137,11 +137,9 @@ def verified_links(clusters: DataFrame, sizes: DataFrame, sets_of, percent: int,
     members = scratch.save(clusters.select(F.col("node").alias("id"), "component").join(sizes.select("id", "n_shingles"), "id"))
     parts = members.groupBy("component").agg(F.ceil(F.sum(F.col("n_shingles") + 64) / CELL_SHINGLES).alias("parts"))
     wanted = scratch.save(members.join(parts, "component").select("id", "component", "parts"))
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    return (into_cells(sets_of(wanted), "component", "parts")
+    return (into_cells(sets_of(broadcast_up_to(wanted, BROADCAST_ROWS)), "component", "parts")
             .groupBy("component", "low", "high").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
-            .select("members").mapInArrow(_alike_sets(percent), "a long, b long"))
+            .select("members").mapInArrow(alike_sets(percent), "a long, b long"))
 
 
 def _sets(width: int):

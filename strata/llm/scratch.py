@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
 
@@ -26,3 +27,9 @@ class Scratch:
         path = f"{self.root}/{self._saved:03d}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, sent to all executors if it has at most ``rows`` rows; otherwise
+    the join is left to the planner. For saved tables whose rows have a known width."""
+    return F.broadcast(df) if df.count() <= rows else df
