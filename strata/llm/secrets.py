@@ -29,6 +29,8 @@ KINDS = ["assign", "access", "hex", "random"]
 SAMPLE = 5_000
 #: Log-likelihood ratio, in nats, from which a string counts as random, and its mean per transition.
 MARGIN, MEAN = 12.0, 0.7
+#: Transitions that the smoothing of each character counts for.
+BACKING = 20.0
 _LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
 
@@ -56,8 +58,10 @@ def transition_weights(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     for random, pair, n in pairs.groupBy("random", "pair").agg(F.sum("n")).collect():
         if pair[0] in _LETTERS and pair[1] in _LETTERS:
             seen[random, _LETTERS.index(pair[0]), _LETTERS.index(pair[1])] = n
-    # Smoothed towards equal chances, as a random string has them.
-    chance = (seen + 0.5) / (seen + 0.5).sum(axis=2, keepdims=True)
+    # Rare transitions lean on how common the second character is: in random
+    # strings all are alike, in ordinary ones as the corpus has them.
+    common = np.stack([(seen[0].sum(axis=0) + 0.5) / (seen[0].sum() + 0.5 * size), np.full(size, 1 / size)])
+    chance = (seen + BACKING * common[:, None, :]) / (seen.sum(axis=2, keepdims=True) + BACKING)
     return np.log(chance[1] / chance[0]).ravel()
 
 
