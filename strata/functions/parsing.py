@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 
 
+# Numbers as people and exports write them, without the type letters of '12d'.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def number(col: Column) -> Column:
     """Text read as a DOUBLE; surrounding blanks are ignored."""
-    return col.try_cast("double")
+    return F.when(col.rlike(NUMBER_TEXT), col.try_cast("double"))
 
 
 def drop_last_char(col: Column) -> Column:
@@ -65,7 +69,7 @@ def bigint_text(col: Column) -> Column:
 
 def double_text(col: Column) -> Column:
     """Quoted number read as DOUBLE after trimming blanks."""
-    return F.trim(col).try_cast("double")
+    return number(F.trim(col))
 
 
 def timestamp_text(col: Column) -> Column:

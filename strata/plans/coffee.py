@@ -145,6 +145,22 @@ def flatten_sales(src: CoffeeSources, trade_ids: bool = True) -> DataFrame:
     return flat.select(*FLAT_COLUMNS)
 
 
+def partner_rows(src: CoffeeSources) -> dict[str, DataFrame]:
+    """The customer, franchise and supplier rows that sales refer to, under the
+    names they have in the flattened sales. A dimension built from them has the same rows as one built
+    from the flattened sales, but only distinct ids of the sales move, so a
+    customer with very many sales weighs no more than any other."""
+    sales = trade_sale_ids(src.transactions)
+    customers = src.customers.join(sales.select("customerID").distinct(), "customerID", "left_semi")
+    franchises = src.franchises.join(sales.select("franchiseID").distinct(), "franchiseID", "left_semi")
+    suppliers = src.suppliers.join(franchises.select("supplierID").distinct(), "supplierID", "left_semi")
+    return {
+        "customers": rename_columns(customers, CUSTOMER_RENAMES),
+        "franchises": prefix_columns(franchises, "franchise", keep=["franchiseID", "supplierID"]),
+        "suppliers": rename_columns(suppliers, {c: f"supplier_{c}" for c in SUPPLIER_PREFIXED}),
+    }
+
+
 # -- silver ---------------------------------------------------------------
 def dim_customers(bronze: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Distinct complete customer rows with gender recoded to M or F. Recoding
@@ -209,13 +225,11 @@ def expectation_report(bronze: DataFrame) -> DataFrame:
 
 
 # -- gold -----------------------------------------------------------------
-def supplier_proximity(franchises: DataFrame, suppliers: DataFrame, broadcast_suppliers: bool = True) -> DataFrame:
+def supplier_proximity(franchises: DataFrame, suppliers: DataFrame) -> DataFrame:
     """supplier_franchise_proximity: each franchise row with each supplier row
     of its supplierID, the great-circle distance in miles and same-city and
     same-district flags. (InSameCountry compares cities: suppliers carry no
     country.)"""
-    if broadcast_suppliers:
-        suppliers = sized_broadcast(suppliers, REFERENCE_BROADCAST_ROWS)
     pairs = franchises.join(suppliers, "supplierID", "inner")
     return pairs.select(
         "supplierID",
@@ -312,9 +326,9 @@ class CoffeeBatch:
         """The table's computation over its inputs (stored or planned)."""
         builders = {
             "raw_data_mv": lambda: flatten_sales(self.src),
-            "dim_customers": lambda: dim_customers(self.table("raw_data_mv")),
-            "dim_suppliers": lambda: dim_suppliers(self.table("raw_data_mv")),
-            "dim_franchises": lambda: dim_franchises(self.table("raw_data_mv")),
+            "dim_customers": lambda: dim_customers(self._partners("customers")),
+            "dim_suppliers": lambda: dim_suppliers(self._partners("suppliers")),
+            "dim_franchises": lambda: dim_franchises(self._partners("franchises")),
             "fact_sales_transactions": lambda: fact_sales(self.table("raw_data_mv")),
             "supplier_franchise_proximity": lambda: supplier_proximity(
                 self.table("dim_franchises"), self.table("dim_suppliers")
@@ -325,6 +339,10 @@ class CoffeeBatch:
         }
         return builders[name]()
 
+    def _partners(self, kind: str) -> DataFrame:
+        """Rows that a dimension is built from: the stored flattened sales, or without them the sources."""
+        return self.table("raw_data_mv") if self.materialize else partner_rows(self.src)[kind]
+
     def write(self, name: str) -> DataFrame:
         """Store the table (a new snapshot) and return the stored result."""
         self._built[name] = self.wh.replace(self.plan(name), f"{SCHEMA}.{name}")

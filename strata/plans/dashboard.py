@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.frames import slice_filter
-from strata.operators.joins import sized_broadcast
 from strata.plans import coffee
 from strata.plans.coffee import CUSTOMER_COLUMNS, FACT_COLUMNS, FRANCHISE_COLUMNS, SUPPLIER_COLUMNS
 
@@ -28,7 +27,7 @@ def customer_sales(customers: DataFrame, fact: DataFrame) -> DataFrame:
 
 def franchise_suppliers(franchises: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Franchise rows with their supplier rows, on supplierID."""
-    return franchises.join(sized_broadcast(suppliers, coffee.REFERENCE_BROADCAST_ROWS), "supplierID").select(
+    return franchises.join(suppliers, "supplierID").select(
         "supplierID", *[c for c in FRANCHISE_COLUMNS if c != "supplierID"],
         *SUPPLIER_COLUMNS[1:], "ingredient_type",
     )
@@ -36,8 +35,8 @@ def franchise_suppliers(franchises: DataFrame, suppliers: DataFrame) -> DataFram
 
 def franchise_sales(franchises: DataFrame, fact: DataFrame) -> DataFrame:
     """Every sale with every matching franchise row, on franchiseID. The
-    franchise dimension is a reference table, broadcast after a size check."""
-    return fact.join(sized_broadcast(franchises, coffee.REFERENCE_BROADCAST_ROWS), "franchiseID").select(
+    planner broadcasts the franchises by their size in bytes."""
+    return fact.join(franchises, "franchiseID").select(
         *FRANCHISE_COLUMNS, *[c for c in FACT_COLUMNS if c != "franchiseID"]
     )
 

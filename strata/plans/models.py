@@ -65,7 +65,8 @@ def application_features(records: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("annual_inc"), F.lit(0.0))).alias("log_income"),
         percent_points(F.col("int_rate")).alias("int_rate_pct"),
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL if c != "application_kind"],
-        F.lower(F.coalesce(F.col("application_type"), F.lit("unknown"))).substr(1, 5).alias("application_kind"),
+        # 'JOINT' and 'Joint App' are one kind: its first word.
+        F.substring_index(F.trim(F.lower(F.coalesce(F.col("application_type"), F.lit("unknown")))), " ", 1).alias("application_kind"),
         F.year(issue).alias("issue_year"),
         lending.is_default(F.col("loan_status")).cast("double").alias("label"),
     ).filter(F.col("issue_year").isNotNull())
@@ -151,7 +152,8 @@ def interest_rate_model(records: DataFrame) -> DataFrame:
 
 
 # -- demand forecast ------------------------------------------------------------------
-HISTORY_WEEKS = 8
+#: A week this many weeks back counts half as much as the latest.
+HALF_LIFE_WEEKS = 8
 HORIZON_DAYS = 28
 
 
@@ -161,30 +163,36 @@ def daily_sales(clean: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("sales"))
 
 
-def demand_forecast(daily: DataFrame, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS,
+def demand_forecast(daily: DataFrame, horizon_days: int = HORIZON_DAYS, half_life: int = HALF_LIFE_WEEKS,
                     last_day=None) -> DataFrame:
     """Forecast of daily sales per franchise for the ``horizon_days`` after
     ``last_day`` (default: the last day with sales): for each weekday, the
-    mean of that franchise's daily sales on the same weekday over the last
-    ``history_weeks`` weeks, days without sales counting as zero. Each
-    franchise's history is a dense grid of at most 7·history_weeks rows."""
+    weighted mean of that franchise's sales on the same weekday since its first
+    sale. Days without sales count as zero, and a week ``half_life`` weeks back
+    counts half as much as the latest. A weekday that the franchise hasn't had
+    yet gets the mean of the weekdays it has had."""
     if last_day is None:
         last_day = daily.agg(F.max("sale_date")).first()[0]
-    first_day = F.date_sub(F.lit(last_day), 7 * history_weeks - 1)
-    recent = daily.filter((F.col("sale_date") >= first_day) & (F.col("sale_date") <= F.lit(last_day)))
-    franchises = daily.filter(F.col("sale_date") <= F.lit(last_day)).select("franchiseID").distinct()
-    grid = franchises.select("franchiseID", F.explode(F.sequence(first_day, F.lit(last_day))).alias("sale_date"))
-    filled = grid.join(recent, ["franchiseID", "sale_date"], "left").select(
-        "franchiseID", F.dayofweek("sale_date").alias("dow"), F.coalesce(F.col("sales"), F.lit(0)).alias("sales")
-    )
-    profile = filled.groupBy("franchiseID", "dow").agg(F.avg("sales").alias("forecast_sales"))
-    horizon = franchises.select(
-        "franchiseID",
+    past = daily.filter(F.col("sale_date") <= F.lit(last_day))
+    weeks_back = F.floor(F.datediff(F.lit(last_day), "sale_date") / 7)
+    weight = F.pow(F.lit(0.5), weeks_back / half_life)
+    sold = past.groupBy("franchiseID", F.dayofweek("sale_date").alias("dow")).agg(F.sum(F.col("sales") * weight).alias("sold"))
+    first = past.groupBy("franchiseID").agg(F.min("sale_date").alias("first_day"))
+    horizon = first.select(
+        "franchiseID", "first_day",
         F.explode(F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), horizon_days))).alias("forecast_date"),
     ).withColumn("dow", F.dayofweek("forecast_date"))
-    return horizon.join(profile, ["franchiseID", "dow"]).select(
-        "franchiseID", "forecast_date", "forecast_sales",
-        F.lit(f"weekday_mean_{history_weeks}w").alias("method"),
+    # Weights of all past days on the weekday since the first sale: a geometric series.
+    latest = F.date_sub("forecast_date", (F.ceil(F.datediff("forecast_date", F.lit(last_day)) / 7) * 7).cast("int"))
+    days = F.greatest(F.lit(0), F.floor(F.datediff(latest, "first_day") / 7) + 1)
+    ratio = 0.5 ** (1 / half_life)
+    weighed = horizon.withColumn("weight", (1 - F.pow(F.lit(ratio), days)) / (1 - ratio))
+    level = weighed.dropDuplicates(["franchiseID", "dow"]).join(sold, ["franchiseID", "dow"], "left").groupBy("franchiseID").agg(
+        (F.sum("sold") / F.sum("weight")).alias("level"))
+    return weighed.join(sold, ["franchiseID", "dow"], "left").join(level, "franchiseID").select(
+        "franchiseID", "forecast_date",
+        F.when(F.col("weight") > 0, F.coalesce("sold", F.lit(0.0)) / F.col("weight")).otherwise(F.col("level")).alias("forecast_sales"),
+        F.lit("weekday_mean_since_first_sale").alias("method"),
     )
 
 

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot customer's join even where a grouping by customer follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state (dedup and stream-stream joins keep all history) lives
     # off-heap in RocksDB so it can exceed executor memory.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,

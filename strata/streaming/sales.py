@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.plans import coffee
 from strata.sources.store import Warehouse
@@ -31,20 +32,7 @@ DEFAULT_PATTERN = "shop_transactions*.parquet"
 DEDUP_TABLE = "sales.sales_first_rows"
 FIRST_SEEN_TABLE = "sales.new_customers"
 HOURLY_TABLE = "sales.franchise_hourly_revenue_changes"
-DEFAULT_LATENESS = "30 days"
-EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def ntz_as_instant(col: str) -> F.Column:
-    """A zone-less time as the instant with the same wall clock in UTC, so
-    event-time watermarks and windows apply and hours align to wall-clock
-    hours whatever the session time zone."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, {col})"))
-
-
-def instant_as_ntz(col: F.Column) -> F.Column:
-    """Inverse of ``ntz_as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(EPOCH_NTZ))
+CLEAN_TABLE = "sales.clean_sales_by_day"
 
 
 def sales_stream(spark: SparkSession, input_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -99,7 +87,8 @@ def first_per_key(warehouse: Warehouse, stream: DataFrame, key: str, columns: li
         emitted = _emitted_keys(spark, path, key, batch_id)
         if emitted is not None:
             firsts = firsts.join(emitted, key, "left_anti")
-        firsts.write.mode("append").parquet(target)
+        # A write that broke off halfway is replaced, so its rows don't repeat.
+        firsts.write.mode("overwrite").parquet(target)
 
     warehouse.run_stream(stream, table, source, foreach_batch=process)
 
@@ -131,55 +120,46 @@ def first_seen_stream(warehouse: Warehouse, input_dir: str, pattern: str = DEFAU
     return read_first_rows(warehouse, FIRST_SEEN_TABLE)
 
 
-def hourly_revenue_stream(
-    warehouse: Warehouse,
-    input_dir: str,
-    pattern: str = DEFAULT_PATTERN,
-    allowed_lateness: str = DEFAULT_LATENESS,
-) -> DataFrame:
+def hourly_revenue_stream(warehouse: Warehouse, input_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Clean sales and revenue per franchise and one-hour event-time window.
 
-    Exact repeats count once (stateful distinct, bounded by the watermark);
-    a late row updates its window as long as it is within
-    ``allowed_lateness`` of the latest event time seen (size it with the
-    late-sales report). Windows are emitted in update mode into a changelog
-    (one partition per micro-batch, idempotent on replay); the current value
-    of a window is its latest change.
+    However late a sale arrives, it updates its window, and exact repeats
+    count once. Clean sales are stored by event day; each micro-batch
+    recomputes the windows that its sales fall in, reading only their days.
+    The new values go into a changelog (one partition per micro-batch, replaced
+    on replay); the current value of a window is its latest change.
     """
     spark = warehouse.spark
-    path = warehouse.path(HOURLY_TABLE)
-    sales = sales_stream(spark, input_dir, pattern).drop(*ARRIVAL)
+    changes, store = warehouse.path(HOURLY_TABLE), warehouse.path(CLEAN_TABLE)
     clean = (
-        sales.withColumn("_event", ntz_as_instant("dateTime"))
-        .withWatermark("_event", allowed_lateness)
-        .dropDuplicates()
+        sales_stream(spark, input_dir, pattern).drop(*ARRIVAL)
         .filter(
             F.col("transactionID").isNotNull() & (F.col("quantity") > 0) & (F.col("unitPrice") > 0)
             & (F.col("totalPrice") > 0) & F.col("franchiseID").isNotNull()
         )
-    )
-    windows = clean.groupBy("franchiseID", F.window("_event", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("totalPrice").alias("revenue")
-    ).select(
-        "franchiseID",
-        instant_as_ntz(F.col("w.start")).alias("window_start"),
-        instant_as_ntz(F.col("w.end")).alias("window_end"),
-        "sales", "revenue",
+        .withColumn("window_start", F.date_trunc("HOUR", "dateTime").cast("timestamp_ntz"))
+        .withColumn("event_day", F.to_date("dateTime"))
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch={batch_id}"
-        if not _committed(spark, target):
-            batch.write.mode("append").parquet(target)
-
-    query = (
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.checkpoint(HOURLY_TABLE, "sales"))
-        .trigger(availableNow=True)
-        .foreachBatch(process)
-        .start()
-    )
-    query.awaitTermination()
+        target = f"{changes}/batch={batch_id}"
+        if _committed(spark, target):
+            return
+        batch.distinct().write.mode("overwrite").partitionBy("event_day").parquet(f"{store}/batch={batch_id}")
+        schema = T.StructType(batch.schema.fields).add("batch", "long")
+        stored = spark.read.schema(schema).parquet(store).filter(F.col("batch") <= batch_id)
+        touched = stored.filter(F.col("batch") == batch_id).select("event_day", "franchiseID", "window_start").distinct()
+        windows = (
+            stored.join(touched, ["event_day", "franchiseID", "window_start"], "left_semi")
+            .drop("batch", "event_day").distinct()
+            .groupBy("franchiseID", "window_start")
+            .agg(F.count(F.lit(1)).alias("sales"), F.sum("totalPrice").alias("revenue"))
+        )
+        windows.select(
+            "franchiseID", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "sales", "revenue",
+        ).write.mode("overwrite").parquet(target)
+
+    warehouse.run_stream(clean, HOURLY_TABLE, "sales", foreach_batch=process)
     return current_windows(warehouse)
 
 
