@@ -20,6 +20,8 @@ from strata.llm.scratch import Scratch, broadcast_up_to
 WINDOW, SHINGLE = 10, 3
 #: Benchmark tables (tens of bytes a row) up to this many rows are sent to all executors.
 BROADCAST_ROWS = 200_000
+#: Document ids (16 bytes a row) up to this many are, too.
+BROADCAST_IDS = 1_000_000
 
 #: Runs of digits, letters and characters beyond ASCII; A-Z are lower-cased later.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -96,13 +98,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "decontaminate")
     starts = occurrences(docs, benchmark, scratch)
     candidates = scratch.save(starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "window_words")).alias("starts")))
-    tokens = docs.select("doc_id", "text")
-    checked = (tokens.join(candidates, "doc_id", "left")
-               .select("doc_id", F.when(F.col("starts").isNotNull(), words(F.col("text"))).alias("w"), "starts",
-                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
-               .select("doc_id", "n_words", F.expr(
-                   "filter(starts, s -> s.start + s.n <= size(w) AND concat_ws(' ', slice(w, s.start + 1, s.n)) = s.window_words)").alias("found")))
-    checked = scratch.save(checked)
+    # Only the texts of candidates go on; the others stay where they are read.
+    listed = broadcast_up_to(candidates.select("doc_id", F.lit(True).alias("listed")), BROADCAST_IDS)
+    tokens = scratch.save(docs.select("doc_id", "text").join(listed, "doc_id", "left").select(
+        "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.when(F.col("listed"), words(F.col("text"))).alias("w")))
+    checked = scratch.save(tokens.filter("w IS NOT NULL").join(candidates, "doc_id").select("doc_id", F.expr(
+        "filter(starts, s -> s.start + s.n <= size(w) AND concat_ws(' ', slice(w, s.start + 1, s.n)) = s.window_words)").alias("found")))
     found = checked.select("doc_id", F.explode("found").alias("s")).select("doc_id", "s.*").distinct()
     windows = scratch.save(benchmark_windows(benchmark).select("item", "window_words"))
     items = (found.select("doc_id", "window_words").distinct().join(broadcast_up_to(windows, BROADCAST_ROWS), "window_words")
@@ -114,7 +116,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                .groupBy("doc_id").agg(F.sum(F.greatest(F.lit(0), F.col("end") - F.greatest("start", "before"))).alias("n_hit")))
     hit = scratch.save(covered.join(items, "doc_id"))
     ids = F.coalesce("items", F.array().cast("array<string>"))
-    return (checked.select("doc_id", "n_words").join(hit, "doc_id", "left")
+    return (tokens.select("doc_id", "n_words").join(hit, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.size(ids).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
                     F.col("n_hit").isNotNull().alias("contaminated")))
