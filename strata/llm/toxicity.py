@@ -35,7 +35,7 @@ SUPPORT, TELLING = 5, 2.0
 LEVELS = np.array([-0.5, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 4.0])
 WORD = re.compile(r"\w+")
 #: Words whose evidence a task remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 
 @dataclass
