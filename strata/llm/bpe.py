@@ -23,8 +23,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words whose encodings a task remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+#: Words, pieces of text and pairs of tokens that a process remembers before it starts afresh.
+KNOWN_WORDS, KNOWN_PIECES, KNOWN_PAIRS = 100_000, 300_000, 150_000
+#: Texts that are encoded at a time.
+TEXTS = 500
 
 
 def _byte_letters() -> dict[int, str]:
@@ -55,11 +57,11 @@ class WordEncoder:
         self.tokens = [""] * (1 + max(*self.vocabulary.values(), *self.special.values()))
         for text, number in (self.vocabulary | self.special).items():
             self.tokens[number] = text
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by word
+        self.pieces: dict[str, bytes] = {}  # by text between spaces
         self.made = {a + b: (rank, (a, b)) for (a, b), rank in reversed(self.ranks.items())}
         self.whole = lru_cache(None)(self._is_whole)
-        self.stays = lru_cache(1 << 20)(self._stays)
+        self.stays = lru_cache(KNOWN_PAIRS)(self._stays)
 
     def _merge(self, parts: list[str]) -> list[str]:
         """Plain BPE of a few symbols: merge the pair of the lowest rank, leftmost first."""
@@ -164,7 +166,7 @@ class WordEncoder:
             met = set().union(*split)
             special = {x for x in met if isinstance(x, tuple)}
             if new := {x for x in met if x not in self.pieces and x not in special}:
-                if len(self.pieces) + len(new) > KNOWN_WORDS:
+                if len(self.pieces) + len(new) > KNOWN_PIECES:
                     self.pieces.clear()
                     new = met - special
                 self._meet(new)
@@ -172,13 +174,18 @@ class WordEncoder:
             codes.extend(b"".join(map(known.__getitem__, pieces)) for pieces in split)
         return codes
 
+    def forget(self) -> None:
+        """Give back the memory of what was learned; an idle process keeps only the vocabulary."""
+        self.known.clear()
+        self.pieces.clear()
+
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(2)
 def encoder_of(definition: str) -> WordEncoder:
-    """The encoder of this process: tasks that run one after the other share its known words."""
+    """The encoder of this process: tasks that run one after the other share its vocabulary."""
     return WordEncoder(definition)
 
 
@@ -190,20 +197,30 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode(docs: DataFrame, definition: str, text_column: str = "text") -> DataFrame:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, TEXTS) for at in range(0, batch.num_rows, TEXTS))
+
+
+def encode(docs: DataFrame, definition: str, text_column: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` without the text and with ``token_ids``: little-endian unsigned
-    32-bit token ids, as token files hold them. A null or empty text gives no ids."""
+    32-bit token ids, as token files hold them; with ``decoded`` also the text
+    that they decode to. A null or empty text gives no ids."""
     kept = [c for c in docs.columns if c != text_column]
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = encoder.encode([x or "" for x in batch.column(text_column).to_pylist()])
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(ids, pa.binary())], names=[*kept, "token_ids"])
+            more = {"token_ids": pa.array(ids, pa.binary())}
+            if decoded:
+                more["decoded"] = pa.array([encoder.decode(x) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *more.values()], names=[*kept, *more])
+        encoder.forget()
 
-    schema = docs.select(*kept, F.lit(b"").alias("token_ids")).schema
-    return docs.mapInArrow(run, schema)
+    added = [F.lit(b"").alias("token_ids"), *([F.lit("").alias("decoded")] if decoded else [])]
+    return docs.mapInArrow(run, docs.select(*kept, *added).schema)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -213,7 +230,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [encoder.decode(x or b"") for x in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 
@@ -223,7 +240,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256, decoded_sha256 of each document: enough to
     compare two tokenizations of a corpus without storing either."""
-    decoded = decode(encode(docs.select("doc_id", "text"), definition), definition)
+    decoded = encode(docs.select("doc_id", "text"), definition, decoded=True)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
