@@ -47,7 +47,12 @@ class WordEncoder:
         self.end: str = model["end_of_word_suffix"] or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.longest = max(map(len, self.vocabulary))
+        # The longest token for each two last letters: no longer one need be tried.
+        self.reach: dict[str, int] = {}
+        for token in self.vocabulary:
+            body = token.removesuffix(self.end) or token
+            tail = body[-2:] + token[len(body) :]
+            self.reach[tail] = max(self.reach.get(tail, 1), len(body))
         self.letters = _byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -106,7 +111,7 @@ class WordEncoder:
 
     def _last(self, prefix: str, before: list[str], end: str) -> str:
         depth, vocabulary = len(prefix), self.vocabulary
-        for at in range(max(0, depth - self.longest), depth):
+        for at in range(max(0, depth - self.reach.get(prefix[-2:] + end, 1)), depth):
             token = prefix[at:] + end
             if token in vocabulary and self.stays(before[at], token):
                 return token
