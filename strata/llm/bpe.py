@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words, pieces of text and pairs of tokens that a process remembers before it starts afresh.
-KNOWN_WORDS, KNOWN_PIECES, KNOWN_PAIRS = 100_000, 300_000, 150_000
-#: Texts that are encoded at a time.
-TEXTS = 500
+KNOWN_WORDS, KNOWN_PIECES, KNOWN_PAIRS = 300_000, 600_000, 150_000
+#: Texts that are encoded at a time, and letters from which a word is walked letter by letter.
+TEXTS, LONG_WORD = 500, 200
 
 
 def _byte_letters() -> dict[int, str]:
@@ -109,13 +109,18 @@ class WordEncoder:
                 break
         return True
 
-    def _last(self, prefix: str, before: list[str], end: str) -> str:
-        depth, vocabulary = len(prefix), self.vocabulary
-        for at in range(max(0, depth - self.reach.get(prefix[-2:] + end, 1)), depth):
-            token = prefix[at:] + end
-            if token in vocabulary and self.stays(before[at], token):
-                return token
-        raise ValueError(f"no token ends {prefix!r}")
+    def _last(self, text: str, depth: int, end: str, path: list[str | None]) -> str:
+        """The last token of the first ``depth`` letters of ``text``. ``path`` holds those of
+        shorter prefixes, as far as they were needed; others are found on the way."""
+        vocabulary = self.vocabulary
+        for at in range(max(0, depth - self.reach.get(text[max(0, depth - 2) : depth] + end, 1)), depth):
+            token = text[at:depth] + end
+            if token in vocabulary:
+                if path[at] is None:
+                    path[at] = self._last(text, at, "", path)
+                if self.stays(path[at], token):
+                    return token
+        raise ValueError(f"no token ends {text[:depth]!r}")
 
     def learn(self, words: set[str]) -> None:
         """Encode ``words`` by one depth-first walk over the trie of their letters.
@@ -123,27 +128,27 @@ class WordEncoder:
         Sorted words are the trie's leaves in depth-first order: what a word
         shares with the one before it is the path that the walk keeps.
         """
-        letters = self.letters
-        spelled = sorted(("".join([letters[b] for b in word.encode("utf-8", "surrogatepass")]), word) for word in words)
-        vocabulary, end_size = self.vocabulary, len(self.end)
-        # Of every prefix on the path: its last token and its encoding.
-        path, last, codes = "", [""], [b""]
+        spelled = sorted((word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters), word) for word in words)
+        vocabulary, end = self.vocabulary, self.end
+        before, path = "", [""]  # the last token of every prefix on the path
         for text, word in spelled:
-            size = len(text)
-            shared = 0
-            for x, y in zip(path, text):
+            size, shared = len(text), 0
+            for x, y in zip(before, text):
                 if x != y:
                     break
                 shared += 1
-            shared = min(shared, len(last) - 1)
-            del last[shared + 1 :], codes[shared + 1 :]
-            for depth in range(shared + 1, size):
-                token = self._last(text[:depth], last, "")
-                last.append(token)
-                codes.append(codes[depth - len(token)] + vocabulary[token].to_bytes(4, "little"))
-            token = self._last(text, last, self.end)
-            self.known[word] = codes[size - len(token) + end_size] + vocabulary[token].to_bytes(4, "little")
-            path = text
+            del path[shared + 1 :]
+            path.extend([None] * (size + 1 - len(path)))
+            if size > LONG_WORD:  # from the front, as each step back would be a call within a call
+                for depth in range(1, size):
+                    path[depth] = path[depth] or self._last(text, depth, "", path)
+            token = self._last(text, size, end, path)
+            codes, at = [vocabulary[token]], size - len(token) + len(end)
+            while at:
+                codes.append(vocabulary[path[at]])
+                at -= len(path[at])
+            self.known[word] = b"".join([code.to_bytes(4, "little") for code in reversed(codes)])
+            before = text
 
     def split(self, text: str) -> list[str]:
         """The words of a text, lower-cased letter by letter."""
