@@ -16,6 +16,8 @@ from strata.llm.scratch import Scratch, broadcast_up_to
 
 #: Identifier tables up to this many rows are sent to all executors.
 BROADCAST_ROWS = 1_000_000
+#: Documents whose shingles are alike by so many hundredths count as near duplicates.
+ALIKE = 80
 
 
 def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
@@ -32,7 +34,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).filter("NOT kept"), "duplicates")
+    return _without(docs, near_dedup.near_duplicates(docs, percent=ALIKE).filter("NOT kept"), "duplicates")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
