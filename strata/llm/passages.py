@@ -6,9 +6,9 @@ smallest hash begins one, so a passage has the same paragraphs wherever it
 stands, whatever surrounds it. Any repeated passage of fifty words holds at
 least one paragraph whole.
 
-Equal paragraphs repeat as they are. Others are banded by MinHash, with bands
-of one minimum for high recall, and those that collide are verified by the
-exact Jaccard similarity of their shingles. Paragraphs that overlap in a
+Equal paragraphs repeat as they are. Others are banded by MinHash, with short
+bands for high recall, and those that collide are verified by the exact Jaccard
+similarity of their shingles. Paragraphs that overlap in a
 document form one passage.
 """
 
@@ -22,32 +22,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.near_dedup import CELL_ITEMS, alike_sets, into_cells
+from strata.llm.near_dedup import CELL_ITEMS, into_cells
 from strata.llm.scratch import Scratch, broadcast_up_to
-from strata.llm.shingles import MinHash, rolling, word_hashes
+from strata.llm.shingles import MinHash, rolling, spanning_links, word_hashes
 
 #: Words of a paragraph, and of its shingles.
 LENGTH, SHINGLE = 20, 5
-#: Shingles of a stretch of text that has at least one beginning: a passage of
-#: STRETCH + SHINGLE - 1 + LENGTH - 1 = 50 words holds a paragraph whole.
-STRETCH = 27
-#: Bands of one minimum each: a pair at 0.8 is missed one time in 25.
-BANDS = 2
+#: Places of a paragraph's shingles from its beginning.
+INSIDE = np.arange(LENGTH - SHINGLE + 1)
+#: Places in a row of which at least one is a beginning: a passage of
+#: STRETCH + LENGTH - 1 = 50 words holds a paragraph whole.
+STRETCH = 31
+#: Bands, and minima of each. Paragraphs have 16 shingles, so those alike at 0.8
+#: share 15 of 17, and one such pair in 90 is missed.
+BANDS, ROWS = 3, 2
+#: Cells of up to so many paragraphs give all their links, larger ones links that span them.
+SMALL = 8
 #: Identifier tables (tens of bytes a row) up to this many rows are sent to all executors.
 BROADCAST_ROWS = 1_000_000
 
 
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def beginnings(shingles: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash of each stretch."""
-    if len(shingles) <= STRETCH:
-        return np.array([shingles.argmin()]) if len(shingles) else np.zeros(0, int)
-    stretches = np.lib.stride_tricks.sliding_window_view(shingles, STRETCH)
-    return np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
+    """Places whose hash is the smallest of some stretch around them."""
+    width = min(STRETCH, len(shingles))
+    if not width:
+        return np.zeros(0, int)
+    edge = np.zeros(width - 1, np.uint64)
+    stretches = np.concatenate([edge, lowest(shingles, width), edge])
+    # A place is smallest somewhere if the greatest minimum around it is its own.
+    return np.flatnonzero(shingles == ~lowest(~stretches, width))
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, begin (in words), name (hash of the words) and bands of each paragraph of each text."""
-    minhash = MinHash(BANDS, 1)
+    minhash = MinHash(BANDS, ROWS)
     for batch in batches:
         docs, begins, names, bands = [], [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
@@ -55,13 +73,12 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if doc is None or len(words) < LENGTH:
                 continue
             shingles, whole = rolling(words, SHINGLE), rolling(words, LENGTH)
-            begin = beginnings(shingles)
-            begin = begin[begin < len(whole)]
+            begin = beginnings(shingles[: len(whole)])
             # A paragraph that the same text repeats counts once.
             name, first = np.unique(whole[begin], return_index=True)
             begin = begin[first]
-            own = np.lib.stride_tricks.sliding_window_view(shingles, LENGTH - SHINGLE + 1)[begin]
-            low = np.stack([(own * minhash.scale[k] + minhash.shift[k]).min(axis=1) for k in range(BANDS)], axis=1)
+            own = shingles[begin + INSIDE[:, None]]
+            low = np.stack([(own * a + b).min(axis=0) for a, b in zip(minhash.scale, minhash.shift)], axis=1)
             docs.append(np.full(len(begin), doc))
             begins.append(begin)
             names.append(name)
@@ -74,15 +91,45 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """id and shingles of the paragraphs listed for each text."""
+    """id and sorted shingles of the paragraphs listed for each text."""
     for batch in batches:
         ids, sets = [], []
-        for text, wanted in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("wanted").to_pylist()):
-            shingles = rolling(word_hashes(text), SHINGLE)
-            for x in wanted:
-                ids.append(x["name"])
-                sets.append(np.unique(shingles[x["begin"] : x["begin"] + LENGTH - SHINGLE + 1]).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], names=["id", "shingles"])
+        for text, wanted in zip(batch.column("text").cast(pa.binary()), batch.column("wanted")):
+            shingles, begin = rolling(word_hashes(text.as_py()), SHINGLE), wanted.values.field("begin").to_numpy()
+            ids.append(wanted.values.field("name").to_numpy())
+            sets.extend(x.tobytes() for x in np.sort(shingles[begin[:, None] + INSIDE], axis=1))
+        ids = np.concatenate(ids) if ids else np.zeros(0, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+
+def _alike(percent: int):
+    """Links between the paragraphs of each cell whose shingles are alike by ``percent`` hundredths."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members, sizes = batch.column(0).flatten(), np.diff(batch.column(0).offsets)
+            ids = members.field(0).to_numpy()
+            rows = np.frombuffer(b"".join(members.field(1).to_pylist()), np.uint64).reshape(-1, len(INSIDE))
+            first = np.ones(rows.shape, bool)
+            first[:, 1:] = rows[:, 1:] != rows[:, :-1]
+            distinct = first.sum(axis=1)
+
+            def alike(a, b: np.ndarray) -> np.ndarray:
+                shared = ((rows[a][..., None] == rows[b][:, None]).any(axis=2) & first[a]).sum(axis=1)
+                return 100 * shared >= percent * (distinct[a] + distinct[b] - shared)
+
+            # Most cells are small, and all of those are compared at once.
+            cell = np.repeat(np.where(sizes <= SMALL, np.arange(len(sizes)), -1), sizes)
+            links = [np.zeros((0, 2), np.int64)]
+            for gap in range(1, SMALL):
+                a = np.flatnonzero((cell[gap:] == cell[:-gap]) & (cell[gap:] >= 0))
+                a = a[alike(a, a + gap)]
+                links.append(np.stack([a, a + gap], axis=1))
+            for start, size in zip((sizes.cumsum() - sizes)[sizes > SMALL], sizes[sizes > SMALL]):
+                found = spanning_links(size, lambda i, rest: alike(start + i, start + rest))
+                links.append(np.array(found, np.int64).reshape(-1, 2) + start)
+            a, b = ids[np.concatenate(links)].T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+    return run
 
 
 def alike_paragraphs(docs: DataFrame, paragraphs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -98,7 +145,7 @@ def alike_paragraphs(docs: DataFrame, paragraphs: DataFrame, percent: int, scrat
     sets = (docs.select("doc_id", "text").join(broadcast_up_to(wanted, BROADCAST_ROWS // 10), "doc_id")
             .mapInArrow(_shingles, "id long, shingles binary"))
     links = (cells.join(sets, "id").groupBy("band", "low", "high").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
-             .filter("size(members) > 1").select("members").mapInArrow(alike_sets(percent), "a long, b long"))
+             .filter("size(members) > 1").select("members").mapInArrow(_alike(percent), "a long, b long"))
     return connected_components(links, scratch)
 
 

@@ -9,7 +9,7 @@ import pytest
 from strata.llm.components import connected_components
 from strata.llm.embedding_dedup import near_embeddings, walk
 from strata.llm.near_dedup import near_duplicates
-from strata.llm.passages import LENGTH, repeated_passages
+from strata.llm.passages import LENGTH, STRETCH, beginnings, repeated_passages
 from strata.llm.scratch import Scratch
 
 
@@ -106,3 +106,20 @@ def test_repeated_passages_are_found_whatever_surrounds_them(spark):
     assert len({r.component_id for r in got}) == 1
     assert all(40 + r.doc_id <= r.start and r.end <= 90 + r.doc_id and r.end - r.start >= LENGTH for r in got)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_many_copies_of_a_text_share_passages(spark):
+    # Invented words; each copy begins a word later, one changes every twentieth word.
+    words = [f"w{i}x{i * 7 % 13}" for i in range(400)]
+    changed = [w if i % 20 else f"other{i}" for i, w in enumerate(words)]
+    rows = [(k, " ".join(words[k:])) for k in range(12)] + [(50, " ".join(changed)), (51, None), (52, " ".join(f"u{i}" for i in range(400)))]
+    got = {r.doc_id: r.n for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+           .groupBy("doc_id").agg({"end": "count"}).withColumnRenamed("count(end)", "n").collect()}
+    assert set(range(12)) <= set(got) and not {51, 52} & set(got)
+
+
+def test_a_beginning_lies_in_every_stretch():
+    hashes = np.random.default_rng(5).integers(0, 2**63, 500, dtype=np.uint64)
+    hashes[100:160] = 7
+    found = set(beginnings(hashes))
+    assert found == {s + k for s in range(500 - STRETCH + 1) for k in range(STRETCH) if hashes[s + k] == hashes[s : s + STRETCH].min()}
