@@ -18,19 +18,16 @@ from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component): component is the smallest node of the node's group;
     nodes without edges are their own group."""
     checkpoint_root(nodes.sparkSession)
-    links = edges.select(node, key).filter(F.col(node).isNotNull() & F.col(key).isNotNull()).distinct()
+    links = edges.select(node, key).filter(F.col(node).isNotNull() & F.col(key).isNotNull()).distinct().checkpoint()
     labels = nodes.select(node).filter(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node))
     labels = labels.checkpoint()
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         key_labels = links.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = links.join(key_labels, key).groupBy(node).agg(F.min("key_label").alias("offered"))
         labels = (
@@ -43,6 +40,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         if new_total == total:
             break
         total = new_total
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

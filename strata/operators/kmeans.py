@@ -64,6 +64,8 @@ def kmeans(points: DataFrame, x: str, y: str, k: int, seed: int = 1, max_rounds:
         centroids = new
         if moved <= TOLERANCE:
             break
+    else:
+        raise RuntimeError(f"clusters did not settle in {max_rounds} rounds")
     final = points.withColumn("cluster", nearest_centroid(x, y, centroids))
     means = final.groupBy("cluster").agg(
         F.avg(x).alias(f"centroid_{x}"), F.avg(y).alias(f"centroid_{y}")

@@ -195,6 +195,10 @@ def with_quantity_class(rows: DataFrame) -> DataFrame:
     )
 
 
+#: Table of the rows that each expectation of the fact dropped.
+FACT_FAILURES = "fact_sales_transactions_failures"
+
+
 def fact_rows(bronze: DataFrame) -> DataFrame:
     """Bronze sale columns with the purchase class, before expectations."""
     return with_quantity_class(bronze.select(*FACT_COLUMNS[:-1]))
@@ -355,11 +359,14 @@ class CoffeeBatch:
             self._built[name] = self.plan(name)
         return self._built[name]
 
-    def fact_failure_counts(self) -> dict[str, int]:
-        """Rows of the bronze rows dropped by each fact expectation (one
-        aggregation over its four columns)."""
+    def write_fact_failures(self) -> DataFrame:
+        """Store how many bronze rows each fact expectation dropped (one
+        aggregation over its four columns), beside the fact."""
         counts = expectation_counts(fact_rows(self.table("raw_data_mv")), FACT_RULES, "fact_sales_transactions")
-        return {r.rule_name: r.rows_failed for r in counts.collect()}
+        return self.wh.replace(counts, f"{SCHEMA}.{FACT_FAILURES}")
+
+    def fact_failure_counts(self) -> dict[str, int]:
+        return {r.rule_name: r.rows_failed for r in self.write_fact_failures().collect()}
 
     def build_all(self) -> dict[str, DataFrame]:
         return {name: self.write(name) if name not in self._built else self._built[name] for name in TABLES}
@@ -388,9 +395,11 @@ def dim_franchises_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write fact_sales_transactions; ``CoffeeBatch.fact_failure_counts`` and
-    ``expectation_report`` give the rows each expectation dropped."""
-    return _single(spark, folder).write("fact_sales_transactions")
+    """Write fact_sales_transactions and, beside it, the number of rows that
+    each expectation dropped; returns the fact."""
+    batch = _single(spark, folder)
+    batch.write_fact_failures()
+    return batch.write("fact_sales_transactions")
 
 
 def proximity_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,10 @@ A ``Warehouse`` is one root folder. Table ``schema.name`` lives in
   latest logged token. A replacement never deletes what an earlier run wrote,
   a reader never sees a half-written snapshot, and finding the latest one
   reads the small log instead of listing every data file.
+
+``recreate`` starts tables afresh in place: their names point at new, empty
+folders with new stream checkpoints, logged in ``root/_generations``. What the
+old folders hold is left for the owner of the storage to clear.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from strata.session import checkpoint_root
 
 SNAPSHOT = "snapshot"
 SNAPSHOT_LOG = "_snapshots"
+GENERATION_LOG = "_generations"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._generations: dict[str, str] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
@@ -52,13 +58,24 @@ class Warehouse:
         return cls(spark, f"{checkpoint_root(spark)}/strata/{label}-{_new_token()}")
 
     # -- addressing -------------------------------------------------------
+    def _folder(self, table: str) -> str:
+        """``schema/name``, with the generation of a table that was recreated."""
+        if self._generations is None:
+            try:
+                log = self.spark.read.parquet(f"{self.root}/{GENERATION_LOG}")
+                self._generations = dict(log.groupBy("table").agg(F.max("token")).collect())
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._generations = {}
+        folder = table.replace(".", "/", 1)
+        return f"{folder}-{self._generations[table]}" if table in self._generations else folder
+
     def path(self, table: str) -> str:
-        schema, name = table.split(".", 1)
-        return f"{self.root}/{schema}/{name}"
+        return f"{self.root}/{self._folder(table)}"
 
     def checkpoint(self, table: str, source: str = "main") -> str:
-        schema, name = table.split(".", 1)
-        return f"{self.root}/_checkpoints/{schema}/{name}/{source}"
+        return f"{self.root}/_checkpoints/{self._folder(table)}/{source}"
 
     # -- reading ----------------------------------------------------------
     def exists(self, table: str) -> bool:
@@ -103,7 +120,7 @@ class Warehouse:
         return self.spark.readStream.schema(schema).parquet(self.path(table))
 
     # -- catalog ----------------------------------------------------------
-    def register(self, table: str) -> str:
+    def register(self, table: str, comment: str = "") -> str:
         """Name ``schema.name`` in the session catalog as an external Parquet
         table over the table's current content (the latest snapshot of a
         recomputed table), so ``spark.table(...)`` and SQL can read it.
@@ -113,10 +130,19 @@ class Warehouse:
         location = self.snapshot_path(table) if self.is_snapshot_table(table) else self.path(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{self.root}/_catalog/{schema}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, path=location, source="parquet")
+        self.spark.catalog.createTable(table, path=location, source="parquet", description=comment)
         return table
 
     # -- writing ----------------------------------------------------------
+    def recreate(self, *tables: str) -> None:
+        """Start ``tables`` afresh: from now on they don't exist until they are
+        written, and streams into them begin again. Other open ``Warehouse``
+        objects of the same root see it when they are opened anew."""
+        token = _new_token()
+        self.spark.createDataFrame([(t, token) for t in tables], "table string, token string").coalesce(1).write.mode(
+            "append").parquet(f"{self.root}/{GENERATION_LOG}")
+        self._generations = None
+
     def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Replace a recomputed table with ``df`` (new snapshot) and return
         the stored result."""

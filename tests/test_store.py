@@ -1,4 +1,5 @@
 from strata.operators.frames import spread
+from strata.sources.publish import PublishedTable, publish
 from strata.sources.store import Warehouse
 
 
@@ -18,6 +19,25 @@ def test_append_only_tables_gain_rows(spark):
     assert wh.read("s.a").count() == 5
 
 
+def test_recreated_tables_begin_empty(spark):
+    wh = Warehouse.fresh(spark, "test-store-recreate")
+    wh.append(spark.range(2), "s.a")
+    wh.replace(spark.range(4), "s.b")
+    wh.recreate("s.a")
+    assert not wh.exists("s.a") and wh.read("s.b").count() == 4
+    wh.append(spark.range(3), "s.a")
+    assert Warehouse(spark, wh.root).read("s.a").count() == 3
+
+
+def test_published_tables_are_named_and_described(spark):
+    table = PublishedTable("things", [("id", "INT")], "id")
+    wh = Warehouse.fresh(spark, "test-store-publish")
+    for rows in (3, 5):
+        publish(wh, spark.range(rows), table, "shelf")
+        assert spark.table("shelf.things_analytics").count() == rows
+    assert "things" in spark.catalog.getTable("shelf.things_analytics").description
+
+
 def test_spread_only_widens_narrow_inputs(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow = spark.range(0, 100, numPartitions=1)

@@ -134,9 +134,15 @@ def test_lending_rejects_files_that_do_not_fit(spark, sf001, tmp_path_factory):
     second_path, second = paths[1]
     import pyarrow as pa
     pq.write_table(second.append_column("grade_v2", pa.array(["x"] * second.num_rows)), second_path)
-    with pytest.raises(ls.SchemaMismatch):
+    with pytest.raises(ls.SchemaMismatch, match="grade_v2"):
+        ls.incremental_update(wh, input_dir)
+    pq.write_table(second.drop_columns(["loan_amnt"]), second_path)
+    with pytest.raises(ls.SchemaMismatch, match="loan_amnt"):
         ls.incremental_update(wh, input_dir)
     assert wh.read(ls.BRONZE).count() == before
+    pq.write_table(second, second_path)
+    ls.run_bronze(wh, input_dir)
+    assert wh.read(ls.BRONZE).count() == before + second.num_rows
 
 
 def test_first_seen_stream_with_hot_customer(spark, sf001, tmp_path_factory, duck001):
