@@ -2,10 +2,12 @@
 
 Patterns find assigned passwords and tokens, access keys and long hex strings.
 Character Markov models find the rest: one model of the transitions in random
-strings, one of those in ordinary identifiers. A string is reported when the
-log-likelihood ratio speaks for the random model by a clear margin. Both models
-are trained on strings of the corpus that the patterns label. All of it runs as
-DataFrame operations; only the transition counts reach the driver.
+strings, one of those in ordinary words, numbers, paths and identifiers. A string
+is reported when the log-likelihood ratio speaks for the random model by a clear
+margin. Both models are trained on strings of the corpus: the random one on what
+the patterns find, the ordinary one on all others but those that are still to be
+judged. All of it runs as DataFrame operations; only the transition counts reach
+the driver.
 """
 
 from __future__ import annotations
@@ -32,6 +34,12 @@ MARGIN, MEAN = 12.0, 0.7
 #: Transitions that the smoothing of each character counts for.
 BACKING = 20.0
 _LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+#: Which of them are small letters, capitals, digits and signs.
+_CLASSES = np.repeat(np.eye(4), [26, 26, 10, 5], axis=0)
+#: How ordinary identifiers go on from each class, where the corpus tells little.
+_STEPS = np.array([[0.79, 0.07, 0.07, 0.07], [0.4, 0.4, 0.1, 0.1], [0.1, 0.1, 0.65, 0.15], [0.4, 0.25, 0.25, 0.1]])
+#: Parts of the alphabet that a random string uses or leaves out, and their sizes.
+_ALPHABETS = {"[a-f]": 6, "[g-z]": 20, "[A-F]": 6, "[G-Z]": 20, "[0-9]": 10, "[+/_=-]": 5}
 
 
 def pattern_spans(text: Column) -> Column:
@@ -41,6 +49,27 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(assigned, find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex"))
 
 
+def unlabelled(string: Column) -> Column:
+    """Whether only the models can tell what a string is."""
+    return (F.length(string) >= 16) & string.rlike("[0-9]") & string.rlike("[A-Za-z]")
+
+
+def ordinary_chances(seen: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    """Chance of each character after each other one in ordinary strings.
+
+    ``seen`` counts the transitions of all strings, ``mixed`` those of strings
+    with digits or signs. Only the latter tell how often an identifier changes
+    between letters, digits and signs: in prose it hardly ever does.
+    """
+    steps = _CLASSES.T @ mixed @ _CLASSES
+    steps = (steps + BACKING * _STEPS) / (steps.sum(axis=1, keepdims=True) + BACKING)
+    common = seen.sum(axis=0) + 1
+    common /= _CLASSES @ (common @ _CLASSES)
+    within = (seen + BACKING * common) / (seen @ _CLASSES @ _CLASSES.T + BACKING)
+    # A corpus may hold few sorts of identifiers and few words, so others keep a share.
+    return (_CLASSES @ ((steps + _STEPS) / 2) @ _CLASSES.T) * (0.8 * within + 0.2 * common)
+
+
 def transition_weights(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """Log-likelihood ratio of each pair of characters, random against ordinary,
     by position in the alphabet. Without any random string in the corpus, the
@@ -48,28 +77,33 @@ def transition_weights(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     secret = F.transform(F.col("spans"), lambda s: F.regexp_replace(s["match"], "^" + ASSIGN, ""))
+    # Strings of hex digits alone would make all other letters unlikely.
+    secret = F.filter(secret, lambda s: ~s.rlike("^[0-9a-f]+$"))
     labelled = texts.select("text", pattern_spans(F.col("text")).alias("spans"))
-    plain = F.regexp_extract_all(replaced(F.col("text"), in_order(F.col("spans"), KINDS), " "), F.lit("[A-Za-z_-]{4,}"), F.lit(0))
+    plain = F.regexp_extract_all(replaced(F.col("text"), in_order(F.col("spans"), KINDS), " "), F.lit("[A-Za-z0-9+/_=-]{2,}"), F.lit(0))
     strings = labelled.select(F.explode(F.array(F.struct(F.lit(1).alias("random"), secret.alias("s")), F.struct(F.lit(0).alias("random"), plain.alias("s")))).alias("x"))
-    distinct = strings.select("x.random", F.explode("x.s").alias("s")).filter("length(s) > 1").groupBy("random", "s").agg(F.count("*").alias("n"))
-    pairs = (distinct.select("random", "n", F.explode(F.expr("transform(sequence(1, length(s) - 1), i -> substring(s, i, 2))")).alias("pair")))
+    distinct = (strings.select("x.random", F.explode("x.s").alias("s")).groupBy("random", "s").agg(F.count("*").alias("n"))
+                .filter((F.length("s") > 1) & ((F.col("random") == 1) | ~unlabelled(F.col("s")))))
+    pairs = distinct.select("random", "n", F.col("s").rlike("[^A-Za-z]").alias("mixed"),
+                            F.explode(F.expr("transform(sequence(1, length(s) - 1), i -> substring(s, i, 2))")).alias("pair"))
     size = len(_LETTERS)
-    seen = np.zeros((2, size, size))
-    for random, pair, n in pairs.groupBy("random", "pair").agg(F.sum("n")).collect():
+    seen = np.zeros((2, 2, size, size))
+    for random, mixed, pair, n in pairs.groupBy("random", "mixed", "pair").agg(F.sum("n")).collect():
         if pair[0] in _LETTERS and pair[1] in _LETTERS:
-            seen[random, _LETTERS.index(pair[0]), _LETTERS.index(pair[1])] = n
-    # Rare transitions lean on how common the second character is: in random
-    # strings all are alike, in ordinary ones as the corpus has them.
-    common = np.stack([(seen[0].sum(axis=0) + 0.5) / (seen[0].sum() + 0.5 * size), np.full(size, 1 / size)])
-    chance = (seen + BACKING * common[:, None, :]) / (seen.sum(axis=2, keepdims=True) + BACKING)
-    return np.log(chance[1] / chance[0]).ravel()
+            seen[random, int(mixed), _LETTERS.index(pair[0]), _LETTERS.index(pair[1])] = n
+    secrets = seen[1].sum(axis=0)
+    # Secrets of other services look different, so all transitions keep half of their chance.
+    random = ((secrets + BACKING / size) / (secrets.sum(axis=1, keepdims=True) + BACKING) + 1 / size) / 2
+    return np.log(random / ordinary_chances(seen[0].sum(axis=0), seen[0, 1])).ravel()
 
 
 def randomness(string: Column, weights: np.ndarray) -> Column:
-    """Log-likelihood ratio of a string, random against ordinary."""
+    """Log-likelihood ratio of a string, random against ordinary. A random string
+    is drawn from the parts of the alphabet that it uses, not from all of it."""
     size, table = len(_LETTERS), F.lit(weights)
     letter = lambda i: F.instr(F.lit(_LETTERS), F.substring(string, i, F.lit(1)))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0),
+    used = sum((F.when(string.rlike(part), n).otherwise(0) for part, n in _ALPHABETS.items()), F.lit(0))
+    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), (F.length(string) - 1) * F.log(size / used),
                        lambda total, i: total + F.element_at(table, ((letter(i) - 1) * size + letter(i + 1)).cast("int")))
 
 
@@ -78,7 +112,7 @@ def find_secrets(docs: DataFrame, weights: np.ndarray | None = None) -> DataFram
     random strings outside them), each by start. A null text has none."""
     weights = transition_weights(docs) if weights is None else weights
     text = F.col("text")
-    random = F.filter(find_spans(text, STRING, "random"), lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]"))
+    random = F.filter(find_spans(text, STRING, "random"), lambda s: unlabelled(s["match"]))
     marked = docs.withColumn("base", pattern_spans(text)).withColumn("more", apart_from(random, F.col("base")))
     more = F.filter("more", lambda s: randomness(s["match"], weights) >= F.greatest(F.lit(MARGIN), MEAN * (F.length(s["match"]) - 1)))
     return (marked.withColumn("spans", in_order(F.concat("base", more).cast(SPANS), KINDS))

@@ -86,6 +86,18 @@ def test_random_strings_are_found_and_replaced(spark):
     assert got == {1: plain * 30, 2: "use [secret] here", 3: '[secret]"', 4: None, 5: ""}
 
 
+def test_dated_paths_versions_and_numbered_names_stay(spark):
+    # Made-up names, and made-up keys of several alphabets.
+    names = ["release-notes-2024", "/articles/2023/05/12/some-title-here", "user_account_id_12345", "version-1-12-3-beta2", "2024-01-15-release-notes"]
+    rng = random.Random(12)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789abcdefghijklmnopqrstuvwxyz+/"
+    keys = ["".join(rng.choice(letters[:n]) for _ in range(32)) for n in (36, 62, 64)]
+    prose = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    docs = prose.union(spark.createDataFrame([(-1 - k, f"see {s} there") for k, s in enumerate(names + keys)], prose.schema))
+    got = {r.doc_id: r.text for r in secrets.without_secrets(docs).filter("doc_id < 0").collect()}
+    assert got == {-1 - k: f"see {s if s in names else '[secret]'} there" for k, s in enumerate(names + keys)}
+
+
 def test_personal_data_patterns_equal_python(spark):
     # Made-up numbers and addresses.
     pieces = ["1", "4", "42", "255", "0", " ", "-", ".", "+", "(", ")", "a", "@", "b.c", "_", "é", "😀", "4111111111111111", "%"]
