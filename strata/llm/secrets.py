@@ -23,8 +23,9 @@ ASSIGN = (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][
 VALUE = r"[A-Za-z0-9+/_.=-]+"
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
-#: Strings that the models judge.
-STRING = r"(?<![A-Za-z0-9+/_=\x{80}-\x{10FFFF}-])[A-Za-z0-9+/_=-]{16,}"
+#: Strings that the models judge. They may follow anything but letters and digits
+#: that form words with Latin letters: quotes, wide spaces, Chinese characters.
+STRING = r"(?<![A-Za-z0-9+/_=\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{Nd}\x{300}-\x{36F}-])[A-Za-z0-9+/_=-]{16,}"
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Documents whose strings train the models, at most.

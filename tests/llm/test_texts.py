@@ -98,6 +98,15 @@ def test_dated_paths_versions_and_numbered_names_stay(spark):
     assert got == {-1 - k: f"see {s if s in names else '[secret]'} there" for k, s in enumerate(names + keys)}
 
 
+def test_random_strings_are_found_after_any_sign(spark):
+    # A made-up key.
+    key, plain = "q7RzK2mXv9LpT4wBn8YcJ3hD6sFg", "the configuration of representations "
+    before = ["\u201c", "\u00a0", "\uff1a", "\u5bc6\u94a5", "\u2014", "\U0001f511"]
+    docs = spark.createDataFrame([(k, f"{plain}{s}{key}") for k, s in enumerate([*before, "\u00e9", "e\u0301", "\u0436"])], "doc_id long, text string")
+    got = {r.doc_id for r in secrets.without_secrets(docs).filter("text LIKE '%[secret]'").collect()}
+    assert got == set(range(len(before)))
+
+
 def test_personal_data_patterns_equal_python(spark):
     # Made-up numbers and addresses.
     pieces = ["1", "4", "42", "255", "0", " ", "-", ".", "+", "(", ")", "a", "@", "b.c", "_", "é", "😀", "4111111111111111", "%"]
