@@ -28,8 +28,6 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 STRING = r"(?<![A-Za-z0-9+/_=\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{Nd}\x{300}-\x{36F}-])[A-Za-z0-9+/_=-]{16,}"
 KINDS = ["assign", "access", "hex", "random"]
 
-#: Documents whose strings train the models, at most.
-SAMPLE = 5_000
 #: Log-likelihood ratio, in nats, from which a string counts as random, and its mean per transition.
 MARGIN, MEAN = 12.0, 0.7
 #: Transitions that the smoothing of each character counts for.
@@ -71,16 +69,14 @@ def ordinary_chances(seen: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     return (_CLASSES @ ((steps + _STEPS) / 2) @ _CLASSES.T) * (0.8 * within + 0.2 * common)
 
 
-def transition_weights(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
+def transition_weights(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each pair of characters, random against ordinary,
     by position in the alphabet. Without any random string in the corpus, the
     random model has all transitions equally likely."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     secret = F.transform(F.col("spans"), lambda s: F.regexp_replace(s["match"], "^" + ASSIGN, ""))
     # Strings of hex digits alone would make all other letters unlikely.
     secret = F.filter(secret, lambda s: ~s.rlike("^[0-9a-f]+$"))
-    labelled = texts.select("text", pattern_spans(F.col("text")).alias("spans"))
+    labelled = docs.select("text", pattern_spans(F.col("text")).alias("spans"))
     plain = F.regexp_extract_all(replaced(F.col("text"), in_order(F.col("spans"), KINDS), " "), F.lit("[A-Za-z0-9+/_=-]{2,}"), F.lit(0))
     strings = labelled.select(F.explode(F.array(F.struct(F.lit(1).alias("random"), secret.alias("s")), F.struct(F.lit(0).alias("random"), plain.alias("s")))).alias("x"))
     distinct = (strings.select("x.random", F.explode("x.s").alias("s")).groupBy("random", "s").agg(F.count("*").alias("n"))

@@ -107,6 +107,12 @@ def test_random_strings_are_found_after_any_sign(spark):
     assert got == set(range(len(before)))
 
 
+def test_every_text_trains_the_models(spark):
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "concat('river ', id, ' runs') AS text")
+    joined = docs.groupBy((docs.doc_id % 50).alias("doc_id")).agg({"text": "collect_list"}).toDF("doc_id", "texts").selectExpr("doc_id", "concat_ws(' ', texts) AS text")
+    assert np.allclose(secrets.transition_weights(docs), secrets.transition_weights(joined), atol=1e-9)
+
+
 def test_personal_data_patterns_equal_python(spark):
     # Made-up numbers and addresses.
     pieces = ["1", "4", "42", "255", "0", " ", "-", ".", "+", "(", ")", "a", "@", "b.c", "_", "é", "😀", "4111111111111111", "%"]
