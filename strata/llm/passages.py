@@ -64,18 +64,22 @@ def beginnings(shingles: np.ndarray) -> np.ndarray:
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, begin (in words), name (hash of the words) and bands of each paragraph of each text."""
+    """doc_id, begin (in words), name (hash of the words) and bands of each paragraph
+    of each text, and where it begins again in the same text."""
     minhash = MinHash(BANDS, ROWS)
     for batch in batches:
-        docs, begins, names, bands = [], [], [], []
+        docs, begins, names, bands, again, times = [], [], [], [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
             words = word_hashes(text or b"")
             if doc is None or len(words) < LENGTH:
                 continue
             shingles, whole = rolling(words, SHINGLE), rolling(words, LENGTH)
             begin = beginnings(shingles[: len(whole)])
-            # A paragraph that the same text repeats counts once.
-            name, first = np.unique(whole[begin], return_index=True)
+            # A paragraph that the same text repeats counts once, with all of its places.
+            begin = begin[np.argsort(whole[begin], kind="stable")]
+            name, first, n = np.unique(whole[begin], return_index=True, return_counts=True)
+            again.append(np.delete(begin, first))
+            times.append(n - 1)
             begin = begin[first]
             own = shingles[begin + INSIDE[:, None]]
             low = np.stack([(own * a + b).min(axis=0) for a, b in zip(minhash.scale, minhash.shift)], axis=1)
@@ -86,8 +90,10 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if docs:
             names = np.concatenate(names).view(np.int64)
             bands = pa.ListArray.from_arrays(np.arange(0, len(names) * BANDS + 1, BANDS, dtype=np.int32), np.concatenate(bands))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(np.concatenate(begins).astype(np.int32)), pa.array(names), bands],
-                                             names=["doc_id", "begin", "name", "bands"])
+            ends = np.concatenate([[0], *times]).cumsum().astype(np.int32)
+            again = pa.ListArray.from_arrays(ends, np.concatenate(again).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(np.concatenate(begins).astype(np.int32)), pa.array(names), bands, again],
+                                             names=["doc_id", "begin", "name", "bands", "again"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +166,15 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     document alone doesn't count. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    paragraphs = scratch.save(docs.select("doc_id", "text").mapInArrow(_paragraphs, "doc_id long, begin int, name long, bands array<long>"))
+    paragraphs = scratch.save(docs.select("doc_id", "text").mapInArrow(_paragraphs, "doc_id long, begin int, name long, bands array<long>, again array<int>"))
     alike = scratch.save(alike_paragraphs(docs, paragraphs, percent, scratch))
     places = paragraphs.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     grouped = scratch.save(places.join(alike, F.col("name") == F.col("node"), "left").filter("first <> last OR component IS NOT NULL")
                            .select("name", "first", "last", F.coalesce("component", "name").alias("component")))
     groups = grouped.groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last")).filter("first <> last")
     repeated = scratch.save(grouped.select("name", "component").join(groups, "component").select("name", "component", "first"))
-    found = paragraphs.select("doc_id", "begin", "name").join(broadcast_up_to(repeated, BROADCAST_ROWS), "name")
+    found = (paragraphs.select("doc_id", "begin", "again", "name").join(broadcast_up_to(repeated, BROADCAST_ROWS), "name")
+             .select("doc_id", F.explode(F.concat(F.array("begin"), "again")).alias("begin"), "component", "first"))
     order = Window.partitionBy("doc_id").orderBy("begin")
     apart = F.coalesce(F.col("begin") > F.max("begin").over(order.rowsBetween(Window.unboundedPreceding, -1)) + LENGTH, F.lit(True))
     return (found.withColumn("new", apart.cast("int")).withColumn("passage", F.sum("new").over(order))

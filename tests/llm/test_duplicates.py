@@ -108,6 +108,16 @@ def test_repeated_passages_are_found_whatever_surrounds_them(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_every_place_of_a_shared_passage_is_found(spark):
+    rng = random.Random(10)
+    passage = prose(rng, 50)
+    rows = [(1, " ".join(passage + prose(rng, 200) + passage + prose(rng, 100) + passage)), (2, " ".join(prose(rng, 40) + passage))]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    places = sorted((r.doc_id, r.start, r.end) for r in got)
+    for doc, start in [(1, 0), (1, 250), (1, 400), (2, 40)]:
+        assert any(d == doc and start <= a and b <= start + 50 for d, a, b in places)
+
+
 def test_many_copies_of_a_text_share_passages(spark):
     # Invented words; each copy begins a word later, one changes every twentieth word.
     words = [f"w{i}x{i * 7 % 13}" for i in range(400)]
