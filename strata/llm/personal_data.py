@@ -5,7 +5,7 @@ that fit none of them may still be personal, so several weak labelers vote on
 each: its form, a gazetteer of words that announce contact data, the text
 around it, and check digits. Expectation-maximisation over the vote patterns
 estimates how reliable each labeler is. The resulting probabilities train the
-final span classifier, which decides by traits of the span itself.
+final span classifier, which decides by traits of the span and the words before it.
 
 All of it runs as DataFrame operations. Only counts per vote pattern and per
 trait pattern, a few dozen rows each, reach the driver.
@@ -34,7 +34,7 @@ GAZETTEER = ["call", "cell", "contact", "fax", "mobile", "phone", "ssn", "tel",
 #: Probability from which a span counts as personal, rounds of each estimate, and characters of context.
 CERTAIN, ROUNDS, CONTEXT = 0.9, 200, 24
 VOTES = ["form", "announced", "alone", "checked"]
-TRAITS = ["at_sign", "plus", "dots", "grouped", "many_digits", "check_digit"]
+TRAITS = ["at_sign", "plus", "dots", "grouped", "local", "dated", "announced", "ten_digits", "many_digits", "check_digit"]
 
 
 def digits(x: Column) -> Column:
@@ -56,24 +56,36 @@ def candidates(text: Column, spans: Column) -> Column:
     return apart_from(find_spans(text, NUMBER, "number"), spans)
 
 
+def text_before(text: Column, span: Column) -> Column:
+    return F.lower(F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - CONTEXT), F.least(F.lit(CONTEXT), span["start"])))
+
+
+def announced(before: Column) -> Column:
+    return before.rlike(r"\b(" + "|".join(GAZETTEER) + r")\b")
+
+
 def votes(text: Column, span: Column) -> list[Column]:
-    """What each labeler says of a span: 1 personal, 0 not."""
-    before = F.lower(F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - CONTEXT), F.least(F.lit(CONTEXT), span["start"])))
+    """What each labeler says of a span: 1 personal, 0 not, -1 nothing. Phone numbers
+    and dates have no check digit, so of numbers too short for a card it says nothing."""
+    before = text_before(text, span)
     after, number = F.substring(text, span["end"] + 1, F.lit(CONTEXT)), digits(span["match"])
     local = r"^\(?[2-9][0-9]{2}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"
+    checked = F.when(span["kind"].isin("email", "ip", "phone"), 1).when(F.length(number) < 12, -1).otherwise(F.call_function("luhn_check", number).cast("int"))
     return [x.cast("int") for x in (
         (span["kind"] != "number") | span["match"].rlike(local),
-        before.rlike(r"\b(" + "|".join(GAZETTEER) + r")\b"),
-        ~before.rlike(r"[0-9=*/%]\s*$") & ~after.rlike(r"^\s*[0-9=*/%]"),
-        F.when(span["kind"].isin("email", "ip", "phone"), True).otherwise(F.call_function("luhn_check", number)))]
+        announced(before),
+        ~before.rlike(r"[0-9=*/%]\s*$") & ~after.rlike(r"^\s*[0-9=*/%]"), checked)]
 
 
-def traits(match: Column) -> list[Column]:
-    """Traits of a span by which the final classifier decides."""
-    number = digits(match)
+def traits(text: Column, span: Column) -> list[Column]:
+    """Traits of a span by which the final classifier decides. Numbers that end in
+    groups of three, three and four digits share one, with or without a country code."""
+    match, number = span["match"], digits(span["match"])
     return [x.cast("int") for x in (
         match.contains("@"), match.contains("+"), match.contains("."), match.rlike(r"[0-9][\x20()-]+[0-9]"),
-        F.length(number) >= 12, F.call_function("luhn_check", number))]
+        match.rlike(r"(?<![0-9])[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$"),
+        match.rlike(r"^((19|20)[0-9]{2}[\x20./-][0-9]{1,2}[\x20./-][0-9]{1,2}|[0-9]{1,2}[\x20./-][0-9]{1,2}[\x20./-](19|20)[0-9]{2})\b"),
+        announced(text_before(text, span)), F.length(number).between(10, 11), F.length(number) >= 12, F.call_function("luhn_check", number))]
 
 
 def reliabilities(seen: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
@@ -84,14 +96,14 @@ def reliabilities(seen: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], flo
     personal: dict[tuple[int, ...], float] = {}
     for _ in range(ROUNDS):
         for pattern in seen:
-            chance = {y: p * math.prod(r if v else 1 - r for v, r in zip(pattern, right[y])) for y, p in ((True, share), (False, 1 - share))}
+            chance = {y: p * math.prod(r if v else 1 - r for v, r in zip(pattern, right[y]) if v >= 0) for y, p in ((True, share), (False, 1 - share))}
             personal[pattern] = chance[True] / (chance[True] + chance[False])
         # Four spans of the starting belief keep rare patterns from settling a labeler's rate.
         total = sum(seen.values())
         share = (2 + sum(n * personal[p] for p, n in seen.items())) / (4 + total)
         for y in (True, False):
             weight = {p: n * (personal[p] if y else 1 - personal[p]) for p, n in seen.items()}
-            right[y] = [(4 * (0.8 if y else 0.2) + sum(w for p, w in weight.items() if p[k])) / (4 + sum(weight.values())) for k in range(len(VOTES))]
+            right[y] = [(4 * (0.8 if y else 0.2) + sum(w for p, w in weight.items() if p[k] > 0)) / (4 + sum(w for p, w in weight.items() if p[k] >= 0)) for k in range(len(VOTES))]
     return personal
 
 
@@ -123,7 +135,7 @@ def span_classifier(docs: DataFrame) -> list[str]:
     text = F.col("text")
     spans = (docs.select("text").withColumn("base", pattern_spans(text))
              .select("text", F.explode(F.concat("base", candidates(text, F.col("base")))).alias("s")))
-    voted = spans.select(F.array(*votes(text, F.col("s"))).alias("votes"), F.array(*traits(F.col("s.match"))).alias("traits"))
+    voted = spans.select(F.array(*votes(text, F.col("s"))).alias("votes"), F.array(*traits(text, F.col("s"))).alias("traits"))
     counts = [(tuple(v), tuple(x), n) for v, x, n in voted.groupBy("votes", "traits").count().collect()]
     seen: dict[tuple[int, ...], int] = {}
     for pattern, _, n in counts:
@@ -139,7 +151,7 @@ def find_personal_data(docs: DataFrame, certain: list[str] | None = None) -> Dat
     certain = span_classifier(docs) if certain is None else certain
     text = F.col("text")
     marked = docs.withColumn("base", in_order(pattern_spans(text), KINDS))
-    more = (F.filter(candidates(text, F.col("base")), lambda s: F.concat(*[x.cast("string") for x in traits(s["match"])]).isin(certain))
+    more = (F.filter(candidates(text, F.col("base")), lambda s: F.concat(*[x.cast("string") for x in traits(text, s)]).isin(certain))
             if certain else F.array().cast(SPANS))
     return marked.withColumn("spans", in_order(F.concat("base", more), KINDS))
 

@@ -132,6 +132,16 @@ def test_personal_data_patterns_equal_python(spark):
     assert got == expected | {600: "", 601: "", 603: ""}
 
 
+def test_announced_local_numbers_are_found_and_dates_are_not(spark):
+    # Made-up numbers; the check digits of the first two agree with those of the dates below them.
+    numbers = ["call 555-123-4567", "phone: 555-123-4568", "call (212) 555-0187"]
+    dates = ["on 2021-05-12", "on 2021-05-13", "since 12.05.2021", "order 20210512", "call on 2021-05-12"]
+    prose = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    docs = prose.union(spark.createDataFrame([(-1 - k, f"please {s} or so") for k, s in enumerate(numbers + dates)], prose.schema))
+    got = {-1 - r.doc_id for r in personal_data.find_personal_data(docs).filter("doc_id < 0 AND size(spans) > 0").collect()}
+    assert got == set(range(len(numbers)))
+
+
 def test_labelers_settle_by_agreement():
     seen = {(1, 0, 1, 1): 900, (1, 1, 1, 1): 50, (0, 0, 1, 0): 300, (0, 1, 1, 1): 10}
     personal = personal_data.reliabilities(seen)
