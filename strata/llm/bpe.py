@@ -29,7 +29,7 @@ KNOWN_WORDS, KNOWN_PIECES, KNOWN_PAIRS = 300_000, 600_000, 150_000
 TEXTS, LONG_WORD = 500, 200
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in vocabulary files:
     printable Latin-1 characters for themselves, the others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -53,7 +53,7 @@ class WordEncoder:
             body = token.removesuffix(self.end) or token
             tail = body[-2:] + token[len(body) :]
             self.reach[tail] = max(self.reach.get(tail, 1), len(body))
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
