@@ -161,6 +161,20 @@ def partner_rows(src: CoffeeSources) -> dict[str, DataFrame]:
     }
 
 
+def with_copies(sales: DataFrame, src: CoffeeSources) -> DataFrame:
+    """``sales`` (with customerID and franchiseID) and how many rows the
+    flattened sales hold for each: one for every combination of matching
+    customer, franchise and supplier rows, one if there are none. Only ids with
+    several rows are joined."""
+    customers = src.customers.groupBy("customerID").agg(F.count("*").alias("customer_rows")).filter("customer_rows > 1")
+    suppliers = src.suppliers.filter(F.col("supplierID").isNotNull()).groupBy("supplierID").agg(F.count("*").alias("n"))
+    shops = (src.franchises.join(suppliers, "supplierID", "left").groupBy("franchiseID")
+             .agg(F.sum(F.coalesce("n", F.lit(1))).alias("shop_rows")).filter("shop_rows > 1"))
+    joined = sales.join(sized_broadcast(customers), "customerID", "left").join(sized_broadcast(shops, REFERENCE_BROADCAST_ROWS), "franchiseID", "left")
+    copies = F.coalesce("customer_rows", F.lit(1)) * F.coalesce("shop_rows", F.lit(1))
+    return joined.withColumn("copies", copies).select(*sales.columns, "copies")
+
+
 # -- silver ---------------------------------------------------------------
 def dim_customers(bronze: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Distinct complete customer rows with gender recoded to M or F. Recoding
@@ -210,6 +224,18 @@ def fact_sales(bronze: DataFrame, observation: Observation | None = None) -> Dat
     return expect_or_drop(fact_rows(bronze), FACT_RULES, observation)
 
 
+def fact_failures(src: CoffeeSources) -> DataFrame:
+    """Rows checked and dropped by each expectation of the fact, counted on the
+    sales before they are flattened and weighed by how often flattening repeats them."""
+    sales = trade_sale_ids(src.transactions)
+    failed = [F.sum(F.when(rule.failed, 1).otherwise(0)).alias(f"failed{k}") for k, rule in enumerate(FACT_RULES)]
+    counts = with_copies(sales.groupBy("customerID", "franchiseID").agg(F.count("*").alias("checked"), *failed), src)
+    entries = [F.struct(F.lit("fact_sales_transactions").alias("table_name"), F.lit(rule.name).alias("rule_name"),
+                        *[F.coalesce(F.sum(F.col(c) * F.col("copies")), F.lit(0)).alias(name) for c, name in (("checked", "rows_checked"), (f"failed{k}", "rows_failed"))])
+               for k, rule in enumerate(FACT_RULES)]
+    return counts.agg(F.array(*entries).alias("rules")).select(F.inline("rules"))
+
+
 def fact_quarantine(bronze: DataFrame) -> DataFrame:
     """Bronze sale rows failing a fact expectation, with the failed rules."""
     return quarantine(fact_rows(bronze), FACT_RULES)
@@ -360,10 +386,8 @@ class CoffeeBatch:
         return self._built[name]
 
     def write_fact_failures(self) -> DataFrame:
-        """Store how many bronze rows each fact expectation dropped (one
-        aggregation over its four columns), beside the fact."""
-        counts = expectation_counts(fact_rows(self.table("raw_data_mv")), FACT_RULES, "fact_sales_transactions")
-        return self.wh.replace(counts, f"{SCHEMA}.{FACT_FAILURES}")
+        """Store how many bronze rows each fact expectation dropped, beside the fact."""
+        return self.wh.replace(fact_failures(self.src), f"{SCHEMA}.{FACT_FAILURES}")
 
     def fact_failure_counts(self) -> dict[str, int]:
         return {r.rule_name: r.rows_failed for r in self.write_fact_failures().collect()}
