@@ -7,7 +7,7 @@ from strata.session import build_session
 
 TABLES = [
     "shop_transactions", "shop_customers", "shop_franchises", "shop_suppliers",
-    "shop_inserts", "loan_records",
+    "shop_inserts", "loan_records", "loan_status_reports",
 ]
 
 
