@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.bpe import byte_letters, read_definition
 from strata.llm.scratch import Scratch
+from strata.llm.tables import text_slices
 
 #: The pattern by which byte-level BPE cuts a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that are aligned at a time.
-SLICE = 1 << 20
+SLICE = 1 << 18
 #: Pairs that make up more than one in so many rows are looked up in a table sent to all executors.
 FREQUENT = 100_000
 
@@ -79,8 +81,8 @@ class Aligner:
         one after the other: the text, A id and B id of each link."""
         a, b = self.tokens(texts)
         n_a, n_b = np.array(list(map(len, a)), int), np.array(list(map(len, b)), int)
-        a_ids = self.a_ids[np.fromiter((x for ids in a for x in ids), np.int64, n_a.sum())]
-        b_ids = np.fromiter((x for ids in b for x in ids), np.int64, n_b.sum())
+        a_ids = self.a_ids[np.fromiter(chain.from_iterable(a), np.int64, n_a.sum())]
+        b_ids = np.fromiter(chain.from_iterable(b), np.int64, n_b.sum())
         a_ends, b_ends = self.a_sizes[a_ids].cumsum(), self.b_sizes[b_ids].cumsum()
         ends = np.zeros((a_ends[-1] if len(a_ends) else 0) + 1, np.int8)
         ends[a_ends] = 1
@@ -100,20 +102,6 @@ class Aligner:
                 "a": a_ids[a_last], "b": b_ids[b_last]}
 
 
-@lru_cache(1)
-def aligner_of(definition: str, model: bytes) -> Aligner:
-    """The aligner of this process: tasks that run one after the other share it."""
-    return Aligner(definition, model)
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that each holds about ``SLICE`` bytes of text, or one text."""
-    for batch in batches:
-        sizes = np.array([len(x or "") for x in batch.column(1).to_pylist()]).cumsum() // SLICE
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
-        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
-
-
 def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """Both tokenizations of each document, side by side.
 
@@ -129,11 +117,11 @@ def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((definition, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = aligner_of(*shared.value)
+        aligner = Aligner(*shared.value)  # for this task only: an idle process should hold no memory
         size_b, counts = len(aligner.b_bytes), np.zeros(len(aligner.a_bytes), np.int64)
         pair_type, vector_type = (pa.struct([(x, t), ("times", u)]) for x, t, u in (("pair", pa.int64(), pa.int32()), ("a", pa.int32(), pa.int64())))
         names = ["doc_id", "n_a", "n_b", "groups", "same", "pairs", "vector"]
-        for batch in _slices(batches):
+        for batch in text_slices(batches, 1, SLICE):
             found, n = aligner.align(batch.column(1).to_pylist()), batch.num_rows
             same = aligner.same[found["a"]] == found["b"]
             counts += np.bincount(found["a"][same], minlength=len(counts))
