@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words, pieces of text and pairs of tokens that a process remembers before it starts afresh.
+from strata.llm.tables import column
+
+#: Words, pieces of text and pairs of tokens that a task remembers before it starts afresh.
 KNOWN_WORDS, KNOWN_PIECES, KNOWN_PAIRS = 300_000, 600_000, 150_000
 #: Texts that are encoded at a time, and letters from which a word is walked letter by letter.
 TEXTS, LONG_WORD = 500, 200
@@ -62,6 +65,7 @@ class WordEncoder:
         self.tokens = [""] * (1 + max(*self.vocabulary.values(), *self.special.values()))
         for text, number in (self.vocabulary | self.special).items():
             self.tokens[number] = text
+        self.marks = {(text,): number.to_bytes(4, "little") for text, number in self.special.items()}
         self.known: dict[str, bytes] = {}  # by word
         self.pieces: dict[str, bytes] = {}  # by text between spaces
         self.made = {a + b: (rank, (a, b)) for (a, b), rank in reversed(self.ranks.items())}
@@ -174,31 +178,20 @@ class WordEncoder:
                 else:
                     split.append(text.replace("\n", " ").split(" "))
             met = set().union(*split)
-            special = {x for x in met if isinstance(x, tuple)}
+            special = {x for x in met if isinstance(x, tuple)} if self.special else set()
             if new := {x for x in met if x not in self.pieces and x not in special}:
                 if len(self.pieces) + len(new) > KNOWN_PIECES:
                     self.pieces.clear()
                     new = met - special
                 self._meet(new)
-            known = self.pieces | {x: self.special[x[0]].to_bytes(4, "little") for x in special} if special else self.pieces
+            known = ChainMap(self.pieces, self.marks) if special else self.pieces
             codes.extend(b"".join(map(known.__getitem__, pieces)) for pieces in split)
         return codes
 
-    def forget(self) -> None:
-        """Give back the memory of what was learned; an idle process keeps only the vocabulary."""
-        self.known.clear()
-        self.pieces.clear()
-
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(2)
-def encoder_of(definition: str) -> WordEncoder:
-    """The encoder of this process: tasks that run one after the other share its vocabulary."""
-    return WordEncoder(definition)
-
-
 def read_definition(spark: SparkSession, path: str) -> str:
     """The text of a tokenizer file (a few MB), read on the driver: a local path, or one with a scheme that Spark knows."""
     if "://" not in path:
@@ -215,22 +208,25 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(docs: DataFrame, definition: str, text_column: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` without the text and with ``token_ids``: little-endian unsigned
     32-bit token ids, as token files hold them; with ``decoded`` also the text
-    that they decode to. A null or empty text gives no ids."""
-    kept = [c for c in docs.columns if c != text_column]
+    that they decode to. Columns of ``docs`` with these names give way to them.
+    A null or empty text gives no ids, texts are encoded whole, repeated rows
+    get the same ids, and an empty table gives an empty result."""
+    kept = [c for c in docs.columns if c not in (text_column, "token_ids", *["decoded"] * decoded)]
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(shared.value)
+        encoder = WordEncoder(shared.value)  # for this task only: an idle process should hold no memory
         for batch in _slices(batches):
-            ids = encoder.encode([x or "" for x in batch.column(text_column).to_pylist()])
+            ids = encoder.encode([x or "" for x in batch.column(0).to_pylist()])
             more = {"token_ids": pa.array(ids, pa.binary())}
             if decoded:
                 more["decoded"] = pa.array([encoder.decode(x) for x in ids], pa.string())
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *more.values()], names=[*kept, *more])
-        encoder.forget()
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *more.values()], names=[*kept, *more])
 
     added = [F.lit(b"").alias("token_ids"), *([F.lit("").alias("decoded")] if decoded else [])]
-    return docs.mapInArrow(run, docs.select(*kept, *added).schema)
+    others = list(map(column, kept))
+    plain = docs.select(column(text_column), *others).toDF("text", *[f"c{k}" for k in range(len(others))])  # as mapInArrow wants no dots in names
+    return plain.mapInArrow(run, docs.select(*others, *added).schema)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -239,7 +235,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(shared.value)
+        encoder = WordEncoder(shared.value)
         for batch in _slices(batches):
             texts = [encoder.decode(x or b"") for x in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])

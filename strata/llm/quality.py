@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.scratch import Scratch, broadcast_up_to
+from strata.llm.tables import text_slices
 
 #: Labelled documents of each class that train the classifier, at most.
 SAMPLE = 5_000
@@ -28,6 +29,8 @@ SAMPLE = 5_000
 GOOD = 0.5
 #: Tables of identifiers or sites (under 100 bytes a row) up to this many rows are sent to all executors.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of text that are judged at a time.
+SLICE = 1 << 20
 
 _SYMBOL = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in ".,;:'\"()-?!" for b in range(256)])
 _UPPER = np.array([65 <= b < 91 for b in range(256)])
@@ -69,7 +72,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge:
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1, SLICE):
             x = [traits(t or b"") for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(x, pa.list_(pa.float64()))], names=["quality", "traits"])
 
@@ -92,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Judge:
 def judged(docs: DataFrame, judge: Judge) -> DataFrame:
     """doc_id, host, section and own (log-odds of being good by the text alone)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 3, SLICE):
             x = np.array([traits(t or b"") for t in batch.column(3).cast(pa.binary()).to_pylist()]).reshape(-1, 9)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(judge.log_odds(x))], names=["doc_id", "host", "section", "own"])
 

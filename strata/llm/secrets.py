@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.spans import SPANS, apart_from, find_spans, in_order, of_kind, replaced, written
+from strata.llm.tables import column
 
 ASSIGN = (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
           r"""["']?\x20*[:=]\x20*["']?""")
@@ -106,19 +107,24 @@ def randomness(string: Column, weights: np.ndarray) -> Column:
 
 def find_secrets(docs: DataFrame, weights: np.ndarray | None = None) -> DataFrame:
     """``docs`` with ``base`` (spans of the patterns) and ``spans`` (these, and
-    random strings outside them), each by start. A null text has none."""
+    random strings outside them), each by start. Columns of ``docs`` with these
+    names give way to them. Null and empty texts have none, texts are
+    searched whole, and repeated rows have the same spans. Strings of fewer than 16
+    characters or without a digit are left to the patterns."""
     weights = transition_weights(docs) if weights is None else weights
     text = F.col("text")
     random = F.filter(find_spans(text, STRING, "random"), lambda s: unlabelled(s["match"]))
-    marked = docs.withColumn("base", pattern_spans(text)).withColumn("more", apart_from(random, F.col("base")))
-    more = F.filter("more", lambda s: randomness(s["match"], weights) >= F.greatest(F.lit(MARGIN), MEAN * (F.length(s["match"]) - 1)))
+    marked = docs.withColumn("base", pattern_spans(text))
+    more = F.filter(apart_from(random, F.col("base")), lambda s: randomness(s["match"], weights) >= F.greatest(F.lit(MARGIN), MEAN * (F.length(s["match"]) - 1)))
     return (marked.withColumn("spans", in_order(F.concat("base", more).cast(SPANS), KINDS))
-            .withColumn("base", in_order(F.col("base"), KINDS)).drop("more"))
+            .withColumn("base", in_order(F.col("base"), KINDS)))
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mark``."""
-    return find_secrets(docs).withColumn("text", replaced(F.col("text"), F.col("spans"), mark)).drop("base", "spans")
+    """``docs`` with every secret in the text replaced by ``mark``; other columns stay, whatever their names."""
+    packed = docs.select("text", F.struct(*map(column, docs.columns)).alias("row"))
+    text = replaced(F.col("text"), F.col("spans"), mark)
+    return find_secrets(packed).select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
