@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.tables import text_slices
+
 #: Word beginnings whose counts are learned, in letters, besides whole words.
 BEGINNINGS = (4, 5, 6, 7)
 #: Terms kept for scoring, at most.
@@ -34,8 +36,8 @@ SUPPORT, TELLING = 5, 2.0
 #: Levels of evidence of a token.
 LEVELS = np.array([-0.5, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 4.0])
 WORD = re.compile(r"\w+")
-#: Words whose evidence a task remembers before it starts afresh.
-KNOWN_WORDS = 200_000
+#: Words whose evidence a task remembers before it starts afresh, and bytes of text that are tagged at a time.
+KNOWN_WORDS, SLICE = 200_000, 1 << 20
 
 
 @dataclass
@@ -177,7 +179,7 @@ def tag(docs: DataFrame, field: Field) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, known = shared.value, {}
-        for batch in batches:
+        for batch in text_slices(batches, 1, SLICE, by_length=True):
             texts = [x or "" for x in batch.column(1).to_pylist()]
             levels = []
             for text in texts:
