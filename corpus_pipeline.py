@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm import bpe, decontaminate, near_dedup, quality, secrets
 from strata.llm.scratch import Scratch, broadcast_up_to
+from strata.llm.tables import column
 
 #: Identifier tables up to this many rows are sent to all executors.
 BROADCAST_ROWS = 1_000_000
@@ -23,7 +25,7 @@ ALIKE = 80
 def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """``docs`` without the documents listed in ``dropped``."""
     dropped = Scratch(docs.sparkSession, name).save(dropped.select("doc_id"))
-    return docs.join(broadcast_up_to(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_up_to(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(*map(column, docs.columns))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,13 +47,14 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def safe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces secrets in the texts, and counts their characters again."""
-    return secrets.without_secrets(docs).selectExpr(*[c if c != "n_chars" else "CAST(length(text) AS BIGINT) AS n_chars" for c in docs.columns])
+    count = F.length("text").cast("long").alias("n_chars")
+    return secrets.without_secrets(docs).select(*[count if c == "n_chars" else column(c) for c in docs.columns])
 
 
 def token_table(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with its other columns."""
+    """Token ids of every document and the text that they decode to, with its other columns."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encode(docs, bpe.read_definition(spark, path))
+    return bpe.encode(docs, bpe.read_definition(spark, path), decoded=True)
 
 
 STAGES = [
@@ -64,7 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents in ``folder``."""
+    """Applies all stages to the documents in ``folder``.
+
+    Further columns of ``documents`` are carried along, whatever their names,
+    but for ``token_ids`` and ``decoded``, which the last stage writes. Documents
+    without id or text are kept unless a stage has a reason to drop them.
+    """
     scratch = Scratch(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
