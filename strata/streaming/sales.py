@@ -19,8 +19,12 @@ twice and nothing is lost.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,12 +124,25 @@ def first_seen_stream(warehouse: Warehouse, input_dir: str, pattern: str = DEFAU
     return read_first_rows(warehouse, FIRST_SEEN_TABLE)
 
 
+def _within(days: list[date]) -> Column:
+    """Whether ``event_day`` is one of ``days``, as ranges of consecutive days:
+    such a filter lets a scan skip sorted files by their statistics."""
+    ranges: list[list[date]] = []
+    for day in sorted(days):
+        if ranges and day - ranges[-1][1] <= timedelta(days=1):
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    return reduce(or_, [F.col("event_day").between(F.lit(a), F.lit(b)) for a, b in ranges], F.lit(False))
+
+
 def hourly_revenue_stream(warehouse: Warehouse, input_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Clean sales and revenue per franchise and one-hour event-time window.
 
     However late a sale arrives, it updates its window, and exact repeats
-    count once. Clean sales are stored by event day; each micro-batch
-    recomputes the windows that its sales fall in, reading only their days.
+    count once. Each micro-batch stores its clean sales in order of event day and
+    recomputes the windows that they fall in. Of earlier batches it reads only
+    the parts of files that hold their days.
     The new values go into a changelog (one partition per micro-batch, replaced
     on replay); the current value of a window is its latest change.
     """
@@ -145,10 +162,12 @@ def hourly_revenue_stream(warehouse: Warehouse, input_dir: str, pattern: str = D
         target = f"{changes}/batch={batch_id}"
         if _committed(spark, target):
             return
-        batch.distinct().write.mode("overwrite").partitionBy("event_day").parquet(f"{store}/batch={batch_id}")
+        (batch.distinct().repartitionByRange("event_day", "franchiseID", "dateTime").sortWithinPartitions("event_day")
+         .write.mode("overwrite").parquet(f"{store}/batch={batch_id}"))
         schema = T.StructType(batch.schema.fields).add("batch", "long")
         stored = spark.read.schema(schema).parquet(store).filter(F.col("batch") <= batch_id)
         touched = stored.filter(F.col("batch") == batch_id).select("event_day", "franchiseID", "window_start").distinct()
+        stored = stored.filter(_within([r[0] for r in touched.select("event_day").distinct().collect()]))
         windows = (
             stored.join(touched, ["event_day", "franchiseID", "window_start"], "left_semi")
             .drop("batch", "event_day").distinct()
