@@ -3,7 +3,9 @@
 On unit vectors a cosine is a distance, so a cover tree finds the pairs: nested
 levels of balls, each level's radii half of those above. Two trees are walked
 together. A pair of balls too far apart is left out whole, one that lies
-wholly within the threshold is counted whole, and any other is opened.
+wholly within the threshold is counted whole, and any other is opened. Vectors
+without clusters have no small balls; there opening ends early, and what is left
+of the two trees is compared by matrix products.
 
 The top of the tree is spread over the cluster. Bounded cells around sampled
 centres hold the vectors nearest to each; a vector also visits the cells across
@@ -28,6 +30,10 @@ from strata.llm.scratch import Scratch
 BLOCK, CENTRES = 4096, 2048
 #: A ball of fewer vectors is compared directly; a ball opens into at most so many.
 LEAF, FANOUT = 128, 32
+#: Opening a ball pays if its vectors then lie in balls of this part of its radius, on average.
+SMALLER = 0.75
+#: Vectors that are compared with those of a ball at a time.
+ROWS = 256
 #: Distances within this of a bound are settled by comparing the vectors.
 EXACT = 1e-9
 
@@ -59,6 +65,11 @@ class Ball:
         return self.parts
 
 
+    def opens(self) -> bool:
+        """Whether opening this ball gives clearly smaller ones."""
+        return len(self.rows) > LEAF and sum(len(x.rows) * x.radius for x in self.open()) <= SMALLER * self.radius * len(self.rows)
+
+
 class Links:
     """Counts links per query and joins linked vectors into groups."""
 
@@ -96,15 +107,18 @@ def walk(queries: np.ndarray, targets: np.ndarray, copies: np.ndarray, cosine: f
             found.join(a.rows[0], b.rows)
             for row in a.rows[1:]:
                 found.join(row, b.rows[:1])
-        elif len(a.rows) <= LEAF and len(b.rows) <= LEAF:
-            linked = queries[a.rows] @ targets[b.rows].T >= cosine
-            found.count[a.rows] += linked @ copies[b.rows]
-            for k in np.flatnonzero(linked.any(axis=1)):
-                found.join(a.rows[k], b.rows[linked[k]])
-        elif len(b.rows) <= LEAF or (len(a.rows) > LEAF and a.radius >= b.radius):
+        elif a.opens() and (a.radius >= b.radius or not b.opens()):
             stack.extend((x, b) for x in a.open())
-        else:
+        elif b.opens():
             stack.extend((a, x) for x in b.open())
+        else:
+            others = targets[b.rows].T
+            for at in range(0, len(a.rows), ROWS):
+                rows = a.rows[at : at + ROWS]
+                row, target = np.nonzero(queries[rows] @ others >= cosine)
+                found.count[rows] += np.bincount(row, copies[b.rows[target]], len(rows)).astype(np.int64)
+                for k in np.unique(row):
+                    found.join(rows[k], b.rows[target[row == k]])
     return found
 
 
