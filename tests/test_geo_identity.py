@@ -108,3 +108,8 @@ def test_franchise_clusters_laws(spark, sf001):
         own = (r.latitude - centroids[r.cluster][0]) ** 2 + (r.longitude - centroids[r.cluster][1]) ** 2
         best = min((r.latitude - a) ** 2 + (r.longitude - b) ** 2 for a, b in centroids.values())
         assert own <= best + 1e-6
+
+
+def test_supplier_reliability_matches_sql(spark, sf001, odd, duck001, duck_odd):
+    assert_same_rows(geography.supplier_reliability_job(spark, sf001), duck001, geography.SUPPLIER_RELIABILITY_SQL)
+    assert_same_rows(geography.supplier_reliability_job(spark, odd), duck_odd, geography.SUPPLIER_RELIABILITY_SQL)
