@@ -9,7 +9,7 @@ import pytest
 from strata.llm.components import connected_components
 from strata.llm.embedding_dedup import near_embeddings, walk
 from strata.llm.near_dedup import near_duplicates
-from strata.llm.passages import LENGTH, STRETCH, beginnings, repeated_passages
+from strata.llm.passages import STRETCH, beginnings, repeated_passages
 from strata.llm.scratch import Scratch
 
 
@@ -104,7 +104,7 @@ def test_repeated_passages_are_found_whatever_surrounds_them(spark):
     assert {r.doc_id for r in got} == set(range(6))
     assert {r.doc_id for r in got if r.kept} == {0}
     assert len({r.component_id for r in got}) == 1
-    assert all(40 + r.doc_id <= r.start and r.end <= 90 + r.doc_id and r.end - r.start >= LENGTH for r in got)
+    assert all((r.start, r.end) == (40 + r.doc_id, 90 + r.doc_id) for r in got)
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
@@ -114,8 +114,45 @@ def test_every_place_of_a_shared_passage_is_found(spark):
     rows = [(1, " ".join(passage + prose(rng, 200) + passage + prose(rng, 100) + passage)), (2, " ".join(prose(rng, 40) + passage))]
     got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     places = sorted((r.doc_id, r.start, r.end) for r in got)
-    for doc, start in [(1, 0), (1, 250), (1, 400), (2, 40)]:
-        assert any(d == doc and start <= a and b <= start + 50 for d, a, b in places)
+    assert places == [(doc, start, start + 50) for doc, start in [(1, 0), (1, 250), (1, 400), (2, 40)]]
+
+
+@pytest.mark.parametrize("length, changes, pairs, covered", [(50, 0, 1.0, 0.99), (60, 1, 0.65, 0.55), (100, 2, 0.9, 0.8), (200, 4, 0.99, 0.9)])
+def test_words_of_shared_passages_are_reported(spark, length, changes, pairs, covered):
+    """Passages inside longer lines, with words changed at equal distances: share of pairs found and of words reported."""
+    rng = random.Random(length)
+    rows, places = [], {}
+    for pair in range(200):
+        passage = prose(rng, length)
+        copy = [f"new{i}" if changes and i % (length // changes) == length // changes // 2 else w for i, w in enumerate(passage)]
+        for doc, words in [(2 * pair, passage), (2 * pair + 1, copy)]:
+            places[doc] = rng.randrange(20, 90)
+            rows.append((doc, " ".join(prose(rng, places[doc]) + words + prose(rng, 60))))
+    hit = dict.fromkeys(places, 0)
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert places[r.doc_id] - 3 <= r.start and r.end <= places[r.doc_id] + length + 3
+        hit[r.doc_id] += r.end - r.start
+    assert sum(n > 0 for n in hit.values()) >= pairs * len(hit)
+    assert sum(hit.values()) >= covered * length * len(hit)
+
+
+def test_alike_paragraphs_are_found_as_by_brute_force(spark):
+    rng = random.Random(12)
+    lines = [prose(rng, 60) for _ in range(40)]
+    texts = {}
+    for doc in range(120):
+        line = list(lines[doc % 40])
+        for at in rng.sample(range(60), doc // 40):
+            line[at] = f"new{doc}"
+        texts[doc] = (" ".join(prose(rng, 30)), " ".join(line), " ".join(prose(rng, 45)))
+    alike = set()
+    for a, b in combinations(texts, 2):
+        x, y = shingles(texts[a][1]), shingles(texts[b][1])
+        if 5 * len(x & y) >= 4 * len(x | y):
+            alike |= {a, b}
+    got = repeated_passages(spark.createDataFrame([(k, "\n".join(t)) for k, t in texts.items()], "doc_id long, text string")).collect()
+    whole = {r.doc_id for r in got if r.start <= 30 and r.end >= 90}
+    assert len(alike - whole) <= 0.05 * len(alike)
 
 
 def test_many_copies_of_a_text_share_passages(spark):
