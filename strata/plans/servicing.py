@@ -25,7 +25,7 @@ def counting_reports(reports: DataFrame) -> DataFrame:
             .select("loan_number", "month", "report.loan_status", "report.out_prncp"))
 
 
-def _months_between(earlier: Column, later: Column) -> Column:
+def months_between(earlier: Column, later: Column) -> Column:
     return (12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)).cast("int")
 
 
@@ -41,12 +41,12 @@ def vintage_curves(reports: DataFrame) -> DataFrame:
               .filter(F.col("issue_month").isNotNull()))
     failing = months.filter(is_default(F.col("loan_status"))).groupBy("loan_number").agg(F.collect_set("month").alias("months"))
     first = F.array_min(F.filter("months", lambda m: m >= F.col("issue_month")))
-    loans = issued.join(failing, "loan_number", "left").select("issue_month", _months_between(F.col("issue_month"), first).alias("months_on_book"))
+    loans = issued.join(failing, "loan_number", "left").select("issue_month", months_between(F.col("issue_month"), first).alias("months_on_book"))
     counts = loans.groupBy("issue_month", "months_on_book").agg(F.count("*").alias("n"))
     # From here on there is one row per issue month and month on book.
     last = reports.agg(F.max(month_start(F.col("report_month"))).alias("last"))
     sizes = counts.groupBy("issue_month").agg(F.sum("n").alias("loans"))
-    age = _months_between(F.col("issue_month"), F.lit(last.first()[0]))
+    age = months_between(F.col("issue_month"), F.lit(last.first()[0]))
     curve = sizes.withColumn("months_on_book", F.explode(F.when(age >= 0, F.sequence(F.lit(0), age))))
     so_far = F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("issue_month").orderBy("months_on_book"))
     return (curve.join(counts, ["issue_month", "months_on_book"], "left").withColumn("defaults", so_far)
