@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans import coffee
+from strata.sources.landing import arrivals
 from strata.sources.store import Warehouse
 
 ARRIVAL = ["_arrival_mtime", "_arrival_path", "_arrival_row"]
@@ -40,10 +41,10 @@ CLEAN_TABLE = "sales.clean_sales_by_day"
 
 
 def sales_stream(spark: SparkSession, input_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Sales files of ``input_dir`` as a stream, ids traded back, with the
-    arrival position of every row."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(input_dir).schema
-    files = spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(input_dir)
+    """Sales files of ``input_dir``, and those in its sales folders, as a stream,
+    ids traded back, with the arrival position of every row."""
+    inputs = arrivals(input_dir, pattern)
+    files = spark.readStream.schema(spark.read.parquet(inputs).schema).parquet(inputs)
     return coffee.trade_sale_ids(files).select(
         *coffee.SALES_COLUMNS,
         F.col("_metadata.file_modification_time").alias(ARRIVAL[0]),
