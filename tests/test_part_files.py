@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from strata.streaming import sales
+from strata.streaming import lending, sales
 from tests.comparison import rows_of_spark
 from tests.test_streams import split_into_files
 
@@ -23,3 +23,7 @@ def folder(odd, tmp_path_factory):
 
 def test_hourly_revenue(spark, odd, folder):
     assert rows_of_spark(sales.hourly_revenue_stream_job(spark, folder)) == rows_of_spark(sales.hourly_revenue_stream_job(spark, odd))
+
+
+def test_loan_records(spark, odd, folder):
+    assert rows_of_spark(lending.bronze_ingest_job(spark, folder)) == rows_of_spark(lending.bronze_ingest_job(spark, odd))
