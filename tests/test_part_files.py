@@ -27,3 +27,8 @@ def test_hourly_revenue(spark, odd, folder):
 
 def test_loan_records(spark, odd, folder):
     assert rows_of_spark(lending.bronze_ingest_job(spark, folder)) == rows_of_spark(lending.bronze_ingest_job(spark, odd))
+
+
+def test_lending_refresh(spark, odd, folder):
+    counts = {r.row_count for r in lending.full_refresh_job(spark, folder).collect()}
+    assert counts == {pq.read_metadata(f"{odd}/loan_records.parquet").num_rows}
