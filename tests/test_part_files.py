@@ -32,3 +32,7 @@ def test_loan_records(spark, odd, folder):
 def test_lending_refresh(spark, odd, folder):
     counts = {r.row_count for r in lending.full_refresh_job(spark, folder).collect()}
     assert counts == {pq.read_metadata(f"{odd}/loan_records.parquet").num_rows}
+
+
+def test_new_customers(spark, odd, folder):
+    assert rows_of_spark(sales.first_seen_stream_job(spark, folder)) == rows_of_spark(sales.first_seen_stream_job(spark, odd))
