@@ -36,3 +36,7 @@ def test_lending_refresh(spark, odd, folder):
 
 def test_new_customers(spark, odd, folder):
     assert rows_of_spark(sales.first_seen_stream_job(spark, folder)) == rows_of_spark(sales.first_seen_stream_job(spark, odd))
+
+
+def test_resent_sales(spark, odd, folder):
+    assert rows_of_spark(sales.dedup_stream_job(spark, folder)) == rows_of_spark(sales.dedup_stream_job(spark, odd))
