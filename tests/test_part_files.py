@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from strata.sources.store import Warehouse
 from strata.streaming import lending, sales
 from tests.comparison import rows_of_spark
 from tests.test_streams import split_into_files
@@ -40,3 +41,10 @@ def test_new_customers(spark, odd, folder):
 
 def test_resent_sales(spark, odd, folder):
     assert rows_of_spark(sales.dedup_stream_job(spark, folder)) == rows_of_spark(sales.dedup_stream_job(spark, odd))
+
+
+def test_refresh_in_the_same_warehouse(spark, odd, folder):
+    wh = Warehouse.fresh(spark, "refresh-part-files")
+    lending.run_bronze(wh, folder)
+    counts = {r.row_count for r in lending.full_refresh(wh, folder).collect()}
+    assert counts == {pq.read_metadata(f"{odd}/loan_records.parquet").num_rows}
