@@ -8,10 +8,14 @@ without clusters have no small balls; there opening ends early, and what is left
 of the two trees is compared by matrix products.
 
 The top of the tree is spread over the cluster. Bounded cells around sampled
-centres hold the vectors nearest to each; a vector also visits the cells across
-whose border a partner may lie. A cell is cut into blocks, each two of which
-meet in one task, so neither a dense region nor a repeated vector ends up in a
-single task.
+centres hold the vectors nearest to each; a vector also visits the later cells
+across whose border a partner may lie, so two cells meet once. A cell is cut into
+blocks, each two of which meet in one task, so neither a dense region nor a
+repeated vector ends up in a single task.
+
+Vectors without clusters visit every later cell. Comparing them takes time that
+grows with the square of their number; blocks grow with the table up to a fixed
+size in bytes, so that a task's memory is bounded and vectors are sent seldom.
 """
 
 from __future__ import annotations
@@ -20,20 +24,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.scratch import Scratch
 
-#: Vectors of a block, and the most centres that the top level has.
-BLOCK, CENTRES = 4096, 2048
+#: Vectors of a block at least, its bytes at most, and blocks that a table is cut into before they grow.
+BLOCK, BLOCK_BYTES, BLOCKS = 4096, 16 << 20, 8
+#: The most centres that the top level has.
+CENTRES = 2048
 #: A ball of fewer vectors is compared directly; a ball opens into at most so many.
 LEAF, FANOUT = 128, 32
 #: Opening a ball pays if its vectors then lie in balls of this part of its radius, on average.
 SMALLER = 0.75
 #: Vectors that are compared with those of a ball at a time.
 ROWS = 256
+#: Pairs near the threshold that are settled in double precision at a time.
+PAIRS = 1 << 16
 #: Distances within this of a bound are settled by comparing the vectors.
 EXACT = 1e-9
 
@@ -71,10 +80,10 @@ class Ball:
 
 
 class Links:
-    """Counts links per query and joins linked vectors into groups."""
+    """Counts links per vector and joins linked vectors into groups."""
 
     def __init__(self, queries: int, targets: int):
-        self.count = np.zeros(queries, np.int64)
+        self.count, self.back = np.zeros(queries, np.int64), np.zeros(targets, np.int64)
         self.group = np.arange(queries + targets)
         self.shift = queries
 
@@ -93,9 +102,13 @@ class Links:
         self.group[targets + self.shift] = top
 
 
-def walk(queries: np.ndarray, targets: np.ndarray, copies: np.ndarray, cosine: float) -> Links:
-    """Dual traversal of the trees of two sets of unit vectors."""
+def walk(queries: np.ndarray, targets: np.ndarray, copies: np.ndarray, cosine: float, back: np.ndarray | None = None) -> Links:
+    """Dual traversal of the trees of two sets of unit vectors. ``copies`` is what a
+    target adds to its queries' links, ``back`` what a query adds to its targets'."""
     found, reach = Links(len(queries), len(targets)), np.sqrt(2 - 2 * cosine)
+    back = np.zeros(len(queries), np.int64) if back is None else back
+    # Single precision finds the candidates; its error is below this for unit vectors.
+    short, slack = (queries.astype(np.float32), targets.astype(np.float32)), 2.0 ** -22 * (queries.shape[1] + 8)
     stack = [(Ball(queries, np.arange(len(queries))), Ball(targets, np.arange(len(targets))))]
     while stack:
         a, b = stack.pop()
@@ -104,6 +117,7 @@ def walk(queries: np.ndarray, targets: np.ndarray, copies: np.ndarray, cosine: f
             continue
         if apart + spread < reach - EXACT:
             found.count[a.rows] += copies[b.rows].sum()
+            found.back[b.rows] += back[a.rows].sum()
             found.join(a.rows[0], b.rows)
             for row in a.rows[1:]:
                 found.join(row, b.rows[:1])
@@ -112,13 +126,22 @@ def walk(queries: np.ndarray, targets: np.ndarray, copies: np.ndarray, cosine: f
         elif b.opens():
             stack.extend((a, x) for x in b.open())
         else:
-            others = targets[b.rows].T
+            others = short[1][b.rows].T
             for at in range(0, len(a.rows), ROWS):
                 rows = a.rows[at : at + ROWS]
-                row, target = np.nonzero(queries[rows] @ others >= cosine)
+                product = (short[0][rows] @ others).ravel()
+                near = np.flatnonzero(product >= cosine - slack)
+                unsure = np.flatnonzero(product[near] <= cosine + slack)
+                linked = np.ones(len(near), bool)
+                for some in np.split(unsure, range(PAIRS, len(unsure), PAIRS)):
+                    row, target = np.divmod(near[some], len(b.rows))
+                    linked[some] = np.einsum("ij,ij->i", queries[rows[row]], targets[b.rows[target]]) >= cosine
+                row, target = np.divmod(near[linked], len(b.rows))
                 found.count[rows] += np.bincount(row, copies[b.rows[target]], len(rows)).astype(np.int64)
-                for k in np.unique(row):
-                    found.join(rows[k], b.rows[target[row == k]])
+                found.back[b.rows] += np.bincount(target, back[rows[row]], len(b.rows)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(row, prepend=-1))
+                for k, some in zip(row[starts], np.split(b.rows[target], starts[1:])):
+                    found.join(rows[k], some)
     return found
 
 
@@ -140,15 +163,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _visits(centres: dict[int, np.ndarray], cosine: float):
-    """For each vector its own cell, and those across whose border a partner may lie."""
+    """For each vector its own cell, and the later ones across whose border a partner may lie."""
     reach = np.sqrt(2 - 2 * cosine) + EXACT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gaps = {size: np.linalg.norm(c[:, None] - c[None], axis=2) if len(c) <= 512 else None for size, c in centres.items()}
         for batch in batches:
-            vectors = batch.column("vector").to_pylist()
-            rows, cells, at_home = [], [], []
-            for k, vector in enumerate(vectors):
+            homes, visited = [], []
+            for vector in batch.column("vector"):
+                vector = vector.as_py()
                 size = len(vector)
                 x, middle = np.frombuffer(vector, float), centres[size]
                 square = 2 - 2 * (middle @ x)
@@ -156,27 +179,28 @@ def _visits(centres: dict[int, np.ndarray], cosine: float):
                 gap = gaps[size][home] if gaps[size] is not None else np.linalg.norm(middle - middle[home], axis=1)
                 # A partner at home in cell c lies beyond the plane between both centres.
                 near = np.flatnonzero(square - square[home] <= 2 * gap * reach + EXACT)
-                rows.extend([k] * len(near))
-                cells.extend(f"{size}:{c}" for c in near)
-                at_home.extend((near == home).tolist())
-            taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cells, pa.string()), pa.array(at_home, pa.bool_())],
-                                             names=["id", "vector", "copies", "cell", "home"])
+                homes.append(home)
+                visited.append(near[near >= home])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(homes, pa.int32()), pa.array(visited, pa.list_(pa.int32()))],
+                                             names=["id", "vector", "copies", "home", "cells"])
     return run
 
 
 def _pairs(cosine: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                queries, targets = batch.column("queries")[row].values, batch.column("targets")[row].values
-                query_ids, target_ids = queries.field(0).to_numpy(), targets.field(0).to_numpy()
-                found = walk(_matrix(queries.field(1)), _matrix(targets.field(1)), targets.field(2).to_numpy(), cosine)
-                ids = np.concatenate([query_ids, target_ids])
-                roots = ids[[found.find(x) for x in range(len(ids))]]
-                count = np.concatenate([found.count, np.zeros(len(target_ids), np.int64)])
-                keep = (count > 0) | (roots != ids)
-                yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (ids, roots, count)], names=["a", "b", "links"])
+    """Links between the asking and the answering vectors of two blocks."""
+    def run(rows: pa.Table) -> pa.Table:
+        asks = rows.column("asks")
+        queries, targets = rows.filter(asks), rows.filter(pc.invert(asks))
+        if not len(queries) or not len(targets):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
+        # Vectors at home in the cell ask each other both ways, so their links are counted one way.
+        back = np.where(queries.column("at_home").to_numpy(), 0, queries.column("copies").to_numpy())
+        found = walk(_matrix(queries.column("vector")), _matrix(targets.column("vector")), targets.column("copies").to_numpy(), cosine, back)
+        ids = np.concatenate([queries.column("id").to_numpy(), targets.column("id").to_numpy()])
+        roots = ids[[found.find(x) for x in range(len(ids))]]
+        count = np.concatenate([found.count, found.back])
+        keep = (count > 0) | (roots != ids)
+        return pa.table({"a": ids[keep], "b": roots[keep], "links": count[keep]})
     return run
 
 
@@ -197,22 +221,25 @@ def near_embeddings(vectors: DataFrame, cosine: float = 0.9, id_column: str = "v
     classes = scratch.save(unit.filter("vector IS NOT NULL").withColumn("name", F.sha2("vector", 256))
                            .groupBy("name").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
     lengths = classes.groupBy(F.octet_length("vector").alias("size")).count().collect()
-    centres = {}
+    centres, block = {}, F.lit(BLOCK)
     for size, n in lengths:
-        some = classes.filter(F.octet_length("vector") == size).orderBy("name").limit(min(CENTRES, -(-n // BLOCK))).select("vector").collect()
+        rows = max(1, min(max(BLOCK, -(-n // BLOCKS)), BLOCK_BYTES // size))
+        block = F.when(F.col("size") == size, rows).otherwise(block)
+        some = classes.filter(F.octet_length("vector") == size).orderBy("name").limit(min(CENTRES, -(-n // rows))).select("vector").collect()
         centres[size] = np.array([np.frombuffer(x[0], float) for x in some])
     visits = scratch.save(classes.select("id", "vector", "copies").mapInArrow(
-        _visits(centres, cosine), "id long, vector binary, copies long, cell string, home boolean"))
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("askers"), F.ceil(F.count_if("home") / BLOCK).alias("targets"))
-    dealt = visits.join(F.broadcast(blocks), "cell").filter("targets > 0")
-    row = F.struct("id", "vector", "copies")
-    asking = dealt.select("cell", F.pmod(F.xxhash64("id"), "askers").alias("q"), F.explode(F.expr("sequence(0L, targets - 1)")).alias("t"), row.alias("query"))
-    answering = dealt.filter("home").select("cell", F.explode(F.expr("sequence(0L, askers - 1)")).alias("q"), F.pmod(F.xxhash64("id"), "targets").alias("t"), row.alias("target"))
-    met = (asking.withColumn("target", F.lit(None).cast(answering.schema["target"].dataType))
-           .unionByName(answering.withColumn("query", F.lit(None).cast(asking.schema["query"].dataType)))
-           .groupBy("cell", "q", "t").agg(F.collect_list("query").alias("queries"), F.collect_list("target").alias("targets"))
-           .filter("size(queries) > 0 AND size(targets) > 0").select("queries", "targets"))
-    found = scratch.save(met.mapInArrow(_pairs(cosine), "a long, b long, links long"))
+        _visits(centres, cosine), "id long, vector binary, copies long, home int, cells array<int>"))
+    visits = visits.select(F.octet_length("vector").alias("size"), F.explode("cells").alias("cell"), "home", "id", "copies", "vector").withColumn(
+        "at_home", F.col("home") == F.col("cell"))
+    blocks = visits.groupBy("size", "cell").agg(F.count("*").alias("asking"), F.count_if("at_home").alias("answering")).select(
+        "size", "cell", F.ceil(F.col("asking") / block).alias("askers"), F.ceil(F.col("answering") / block).alias("targets"))
+    dealt = visits.join(F.broadcast(blocks), ["size", "cell"]).filter("targets > 0")
+    ask, answer = F.pmod(F.xxhash64("id"), "askers"), F.pmod(F.xxhash64("id"), "targets")
+    row = ["id", "vector", "copies", "at_home"]
+    asking = dealt.select("size", "cell", ask.alias("q"), F.explode(F.expr("sequence(0L, targets - 1)")).alias("t"), *row, F.lit(True).alias("asks"))
+    answering = dealt.filter("at_home").select(
+        "size", "cell", F.explode(F.expr("sequence(0L, askers - 1)")).alias("q"), answer.alias("t"), *row, F.lit(False).alias("asks"))
+    found = scratch.save(asking.unionByName(answering).groupBy("size", "cell", "q", "t").applyInArrow(_pairs(cosine), "a long, b long, links long"))
     components = connected_components(found.select("a", "b"), scratch)
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     result = scratch.save(classes.select("name", "id", "copies").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from strata.llm import embedding_dedup
 from strata.llm.components import connected_components
 from strata.llm.embedding_dedup import near_embeddings, walk
 from strata.llm.near_dedup import near_duplicates
@@ -170,3 +171,20 @@ def test_a_beginning_lies_in_every_stretch():
     hashes[100:160] = 7
     found = set(beginnings(hashes))
     assert found == {s + k for s in range(500 - STRETCH + 1) for k in range(STRETCH) if hashes[s + k] == hashes[s : s + STRETCH].min()}
+
+
+def test_embedding_blocks_grow_up_to_their_bytes(spark, monkeypatch):
+    """Many small cells and blocks give the links of one block, and no vector is sent once per cell."""
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(60, 16))
+    points = np.concatenate([rng.normal(size=(300, 16)), middles[rng.integers(0, 60, 300)] + 0.3 * rng.normal(size=(300, 16))])
+    df = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(points)], "vec_id long, embedding array<double>")
+    whole = sorted(near_embeddings(df).collect())
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 20)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BYTES", 40 * 16 * 8)
+    saved, save = [], embedding_dedup.Scratch.save
+    monkeypatch.setattr(embedding_dedup.Scratch, "save", lambda self, df: saved.append(save(self, df)) or saved[-1])
+    assert sorted(near_embeddings(df).collect()) == whole
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    assert [r.n_links for r in whole] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert all(table.count() <= len(points) for table in saved if "vector" in table.columns)
