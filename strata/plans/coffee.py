@@ -287,24 +287,35 @@ def sales_with_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_class(fact: DataFrame, customers: DataFrame, include_names: bool = True) -> DataFrame:
     """Spend, row count, distinct customers, their names and the most frequent
-    product per purchase class, in one aggregation pass.
+    product per purchase class, in one pass.
 
     totalQuantity counts rows with a quantity (it is not a unit sum).
     BestSellingProducts is the product on most rows; ties go to the smallest.
-    CustomerNames holds every distinct full name of the class, sorted; the
-    set is de-duplicated per partition before it is merged, and callers that
-    do not need it can leave it out (``include_names=False``).
+    CustomerNames holds every distinct full name of the class, sorted; callers
+    that do not need it can leave it out (``include_names=False``).
+
+    Each product, customer and name of a class is first brought down to one row,
+    spread over all tasks, so the few classes only gather what is distinct.
     """
     joined = sales_with_customers(fact, customers)
+    parts = {"product": F.col("product"), "customer": F.col("customerID").cast("string")} | ({"name": F.col("FullName")} if include_names else {})
+    # Amounts and quantities are counted with the product, once per row.
+    amounts = {"price": F.col("totalPrice"), "counted": F.when(F.col("quantity").isNotNull(), 1)}
+    entries = [F.struct(F.lit(part).alias("part"), value.alias("value"),
+                        *[(amount if part == "product" else F.lit(None)).cast("double" if name == "price" else "int").alias(name) for name, amount in amounts.items()])
+               for part, value in parts.items()]
+    distinct = joined.select("QuantityClass", F.inline(F.array(*entries))).groupBy("QuantityClass", "part", "value").agg(
+        F.count("*").alias("rows"), F.sum("price").alias("price"), F.count("counted").alias("counted"))
+    of = lambda part, value: F.when((F.col("part") == part) & F.col("value").isNotNull(), value)
     aggs = [
-        F.sum("totalPrice").alias("totalPurchases"),
-        F.count("quantity").alias("totalQuantity"),
-        F.count_distinct("customerID").cast("int").alias("NumberofCustomers"),
+        F.sum("price").alias("totalPurchases"),
+        F.sum("counted").alias("totalQuantity"),
+        F.count(of("customer", 1)).cast("int").alias("NumberofCustomers"),
     ]
     if include_names:
-        aggs.append(F.sort_array(F.collect_set("FullName")).alias("CustomerNames"))
-    aggs.append(F.mode("product", deterministic=True).alias("BestSellingProducts"))
-    return joined.groupBy("QuantityClass").agg(*aggs)
+        aggs.append(F.sort_array(F.collect_list(of("name", F.col("value")))).alias("CustomerNames"))
+    aggs.append(F.min(of("product", F.struct(-F.col("rows"), "value")))["value"].alias("BestSellingProducts"))
+    return distinct.groupBy("QuantityClass").agg(*aggs)
 
 
 # -- clean sales, the input of the sales reports -----------------------------

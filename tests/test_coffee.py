@@ -61,3 +61,18 @@ def test_sales_with_customers(batch, duck001):
 def test_clean_sales(spark, sf001, duck001):
     df = coffee.clean_sales(spark.read.parquet(f"{sf001}/shop_transactions.parquet"))
     assert_same_rows(df, duck001, coffee.CLEAN_SALES_SQL)
+
+
+def test_customer_class_gathers_only_distinct_values(spark):
+    """Made-up sales: a class takes one row per product, customer and name, not one per sale or a set per customer."""
+    rows = [(k, 1, k % 3, None, ["tea", "cake", None][k % 3], [5, 30, None][k % 2], 1.0, 2.5, "card", 7) for k in range(12)]
+    types = "transactionID long, franchiseID long, customerID long, dateTime timestamp_ntz, product string, quantity int, unitPrice double, totalPrice double, paymentMethod string, cardNumber long"
+    fact = coffee.with_quantity_class(spark.createDataFrame(rows, types))
+    names = ["first_name", "last_name", *[c for c in coffee.CUSTOMER_COLUMNS if c not in ("customerID", "first_name", "last_name")]]
+    people = [(0, "A", "B"), (0, "A", "B"), (1, "A", "B"), (2, "C", "D")]
+    customers = spark.createDataFrame([(k, a, b, *["x"] * (len(names) - 2)) for k, a, b in people], f"customerID long, {', '.join(f'{c} string' for c in names)}")
+    classes = coffee.customer_class(fact, customers)
+    found = {r.QuantityClass: tuple(r)[1:] for r in classes.collect()}
+    assert found == {c: (20.0, 8, 3, ["A B", "C D"], "tea") for c in ("SmallPurchase", "MediumPurchase")}
+    plan = classes._jdf.queryExecution().sparkPlan().toString()
+    assert "collect_set" not in plan and "distinct" not in plan
