@@ -50,8 +50,9 @@ def build_star(warehouse: Warehouse, fact: DataFrame, customers: DataFrame, fran
     until_epoch = F.timestamp_diff("MICROSECOND", F.col("dateTime"), F.lit(EPOCH).cast("timestamp_ntz"))
     sales = write("fact_sales", greatest_row(fact, "transactionID", [until_epoch]))
     stays = F.struct(*[F.col(f"kept.{c}") for c in fact.columns])
-    write("sales_set_aside", fact.distinct().alias("sale").join(sales.alias("kept"), F.expr("sale.transactionID = kept.transactionID"))
-          .filter(~F.struct(*[F.col(f"sale.{c}") for c in fact.columns]).eqNullSafe(stays)).select("sale.*"))
+    # Most sales are the one that stays, so repeats are only sought among the others.
+    write("sales_set_aside", fact.alias("sale").join(sales.alias("kept"), F.expr("sale.transactionID = kept.transactionID"))
+          .filter(~F.struct(*[F.col(f"sale.{c}") for c in fact.columns]).eqNullSafe(stays)).select("sale.*").distinct())
     dim_customers = write("dim_customers", with_keys(greatest_row(customers, "customerID"), "customerID", sales))
     dim_franchises = write("dim_franchises", with_keys(greatest_row(franchises, "franchiseID"), "franchiseID", sales))
     dim_suppliers = write("dim_suppliers", with_keys(greatest_row(suppliers, "supplierID"), "supplierID", dim_franchises))

@@ -35,3 +35,14 @@ def test_resent_and_clashing_sales_and_unknown_partners(spark):
     assert keys("sales_set_aside", "transactionID") == [2, 2]
     assert (keys("dim_customers", "customerID"), keys("dim_franchises", "franchiseID"), keys("dim_suppliers", "supplierID")) == ([20], [10, 11], [30])
     assert list(fact.columns) == coffee.FACT_COLUMNS
+
+
+def test_only_other_sales_are_searched_for_repeats(spark, odd, monkeypatch):
+    plans, replace = {}, Warehouse.replace
+    def noted(self, df, table):
+        plans[table] = df._jdf.queryExecution().optimizedPlan().toString()
+        return replace(self, df, table)
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    star.star_job(spark, odd)
+    above, _, below = plans["coffee_star.sales_set_aside"].partition("Join Inner")
+    assert "Aggregate" in above and "Aggregate" not in below
